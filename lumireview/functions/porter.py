@@ -7,10 +7,16 @@ through ``stem_terms``, once per distinct token rather than once per token occur
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOWELS = frozenset("aeiou")
 
 

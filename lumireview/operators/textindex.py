@@ -281,3 +281,19 @@ def name_fields(docs: DataFrame, ignore_above: int = 256) -> DataFrame:
     keyword = F.when(F.length("product_name") <= ignore_above, F.col("product_name"))
     return docs.select("review_id", tokens.alias("name_tokens"), keyword.alias("name_keyword"))
 
+
+
+class TextIndex:
+    """The analysed form of a document collection's text field, as lazily built DataFrames."""
+
+    def __init__(self, docs: DataFrame, text_col: str = "review_text"):
+        self.docs = docs
+        self.tokens = tokenize(docs, text_col)
+        self.vocabulary = vocabulary(self.tokens)
+        self.terms = stemmed_terms(self.tokens, self.vocabulary)
+        self.postings = postings(self.terms)
+        self.lengths = document_lengths(docs, self.tokens)
+
+    def frequencies(self) -> DataFrame:
+        """(term, df) over all documents."""
+        return document_frequencies(self.postings)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumireview.operators import cleaning, documents
 from lumireview.sources.tables import read_table
 
+__all__ = ["read_table"]
+
 
 def raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_records")
@@ -43,6 +46,4 @@ def search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requests(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """Search or cohort requests."""
-    from pyspark.sql import functions as F
-
     return read_table(spark, tables_dir, "search_requests").where(F.col("kind") == kind)
