@@ -87,16 +87,17 @@ REVIEW_SOURCE_FIELDS = (
 )
 
 
-def cleaned_review_rows(raw: DataFrame) -> DataFrame:
+def cleaned_review_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed review rows with their file lineage, before numbering.
 
-    Records whose product id is blank after sanitising are dropped; repeats are kept.
+    Records whose product id is blank after sanitising are dropped; repeats are kept. Columns
+    named in ``keep`` are passed through unchanged.
     """
-    cells = blank_cells(raw, REVIEW_SOURCE_FIELDS, keep=("source_file", "source_row_number"))
+    lineage = ("source_file", "source_row_number") + tuple(keep)
+    cells = blank_cells(raw, REVIEW_SOURCE_FIELDS, keep=lineage)
     kept = cells.where(F.col("product_id").isNotNull())
     return kept.select(
-        "source_file",
-        "source_row_number",
+        *lineage,
         lenient_int("rating").alias("rating"),
         lenient_int("is_recommended").alias("is_recommended"),
         lenient_double("helpfulness").alias("helpfulness"),
