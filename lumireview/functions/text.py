@@ -23,7 +23,28 @@ def word_tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
 
 
+def _without_stop_words(stop_words: tuple[str, ...]) -> str:
+    """TOKEN_PATTERN restricted to tokens that are not stop words.
+
+    A match may not start right after a letter or digit (a token never does), and a negative
+    lookahead refuses a start where the whole token would be one of the stop words. The
+    remaining matches are exactly the tokens of TOKEN_PATTERN minus the stop words.
+    """
+    word_char = r"[\p{L}\p{N}]"
+    token_end = rf"(?!{word_char}|['’.]{word_char})"
+    stops = "|".join(sorted(stop_words, key=lambda w: (-len(w), w)))
+    return rf"(?<!{word_char})(?!(?:{stops}){token_end}){TOKEN_PATTERN}"
+
+
+CONTENT_TOKEN_PATTERN = _without_stop_words(STOP_WORDS)
+
+
 def content_tokens(c: Column | str, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:
-    """Word tokens with stop words removed, in order; NULL text gives NULL."""
-    stops = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(word_tokens(c), lambda t: ~F.array_contains(stops, t))
+    """Word tokens with stop words removed, in order; NULL text gives NULL.
+
+    Stop words are skipped by the regular expression itself, so the whole step is one
+    JVM-side expression.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    pattern = CONTENT_TOKEN_PATTERN if stop_words == STOP_WORDS else _without_stop_words(stop_words)
+    return F.regexp_extract_all(F.lower(col), F.lit(pattern), 0)

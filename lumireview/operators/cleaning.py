@@ -119,20 +119,36 @@ def assign_review_id(
     rows: DataFrame,
     file_col: str = "source_file",
     row_col: str = "source_row_number",
-    block_rows: int = 1 << 20,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """Number rows 1..n without gaps, ordered by file name (binary) then record number.
 
-    A single global ``row_number()`` would pull every row into one task. Instead each file is cut
-    into blocks of ``block_rows`` record numbers; rows are numbered inside their block, and each
-    block's offset is a running total over the small table of per-block counts (one row per
-    block, so its size is bounded by rows / block_rows plus the number of files).
+    A single global ``row_number()`` would pull every row into one task. Instead each file is
+    cut into blocks of ``block_rows`` record numbers and rows are numbered inside their block.
+    A block's offset is the rows of all earlier files (a running total over one row per file)
+    plus the rows of earlier blocks of its own file (a running total per file over one row per
+    block). Only these small count tables are ever ordered.
     """
     keyed = rows.withColumn("_block", F.floor(F.col(row_col) / F.lit(block_rows)))
     counts = keyed.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy(file_col, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        file_col, "_block", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset")
+    earlier = Window.unboundedPreceding, -1
+    file_totals = counts.groupBy(file_col).agg(F.sum("_rows").alias("_file_rows"))
+    file_offsets = file_totals.select(
+        file_col,
+        F.coalesce(
+            F.sum("_file_rows").over(Window.orderBy(file_col).rowsBetween(*earlier)), F.lit(0)
+        ).alias("_file_offset"),
+    )
+    block_offsets = counts.select(
+        file_col,
+        "_block",
+        F.coalesce(
+            F.sum("_rows").over(Window.partitionBy(file_col).orderBy("_block").rowsBetween(*earlier)),
+            F.lit(0),
+        ).alias("_block_offset"),
+    )
+    offsets = block_offsets.join(file_offsets, file_col).select(
+        file_col, "_block", (F.col("_file_offset") + F.col("_block_offset")).alias("_offset")
     )
     in_block = Window.partitionBy(file_col, "_block").orderBy(row_col)
     numbered = keyed.withColumn("_rn", F.row_number().over(in_block))

@@ -215,24 +215,53 @@ def repeated_passages(tokens: DataFrame, size: int = SHINGLE_SIZE) -> DataFrame:
     )
 
 
-def kept_after_repeats(terms: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE) -> DataFrame:
-    """(bucket, review_id, term) of tokens not covered by a repeated passage of the bucket.
+def covered_positions(terms: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE) -> DataFrame:
+    """(bucket, review_id, position) of tokens inside a repeated passage of their bucket.
 
-    A token is dropped when it lies in a run of ``size`` consecutive terms that also occurs in a
-    document of the same bucket with a smaller review_id.
+    A run of ``size`` consecutive terms is repeated in a document when it also occurs in a
+    document of the same bucket with a smaller review_id. Only runs shared by two or more
+    documents anywhere can qualify, so those are found first and everything else is dropped
+    before runs meet bucket membership.
     """
     doc_runs = shingles(terms, "term", size)
-    bucket_runs = doc_runs.join(buckets, "review_id")
+    shared = (
+        doc_runs.groupBy("shingle")
+        .agg(F.min("review_id").alias("_lo"), F.max("review_id").alias("_hi"))
+        .where(F.col("_lo") < F.col("_hi"))
+        .select("shingle")
+    )
+    bucket_runs = doc_runs.join(shared, "shingle", "left_semi").join(buckets, "review_id")
     first_seen = bucket_runs.groupBy("bucket", "shingle").agg(F.min("review_id").alias("_first"))
-    repeated = (
+    return (
         bucket_runs.join(first_seen, ["bucket", "shingle"])
         .where(F.col("review_id") > F.col("_first"))
-        .select("bucket", "review_id", F.explode(F.sequence("start", F.col("start") + size - 1)).alias("position"))
+        .select(
+            "bucket", "review_id",
+            F.explode(F.sequence("start", F.col("start") + size - 1)).alias("position"),
+        )
         .distinct()
     )
-    bucket_terms = terms.join(buckets, "review_id")
-    return bucket_terms.join(repeated, ["bucket", "review_id", "position"], "left_anti").select(
-        "bucket", "review_id", "term"
+
+
+def kept_bucket_terms(
+    terms: DataFrame, index: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE
+) -> DataFrame:
+    """(bucket, review_id, term) for terms with at least one occurrence outside repeated passages.
+
+    Postings give each document's terms with their frequency; a term drops out of a bucket
+    document only when every one of its occurrences there is covered.
+    """
+    covered = covered_positions(terms, buckets, size)
+    covered_terms = (
+        covered.join(terms, ["review_id", "position"])
+        .groupBy("bucket", "review_id", "term")
+        .agg(F.count(F.lit(1)).alias("_covered"))
+    )
+    doc_terms = index.select("review_id", "term", "tf").join(buckets, "review_id")
+    return (
+        doc_terms.join(covered_terms, ["bucket", "review_id", "term"], "left")
+        .where(F.col("_covered").isNull() | (F.col("_covered") < F.col("tf")))
+        .select("bucket", "review_id", "term")
     )
 
 
@@ -249,10 +278,8 @@ def significant_terms(
     fg = bucket documents containing the term (repeated passages ignored) / bucket size,
     bg = all documents containing the term / all documents, score = (fg - bg) * fg / bg.
     """
-    kept = kept_after_repeats(terms, buckets)
-    fg = kept.select("bucket", "term", "review_id").distinct().groupBy("bucket", "term").agg(
-        F.count(F.lit(1)).alias("doc_count")
-    )
+    kept = kept_bucket_terms(terms, index, buckets)
+    fg = kept.groupBy("bucket", "term").agg(F.count(F.lit(1)).alias("doc_count"))
     bucket_sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("_bucket_size"))
     candidate_terms = fg.select("term").distinct()
     bg = document_frequencies(index.join(candidate_terms, "term", "left_semi")).withColumnRenamed(

@@ -132,12 +132,28 @@ def test_repeated_passage_suppression_on_made_up_text(spark):
     docs = spark.createDataFrame(rows, "review_id bigint, review_text string, rating int")
     index = textindex.TextIndex(docs)
     buckets = facets.rating_buckets(docs, low_max=2)
-    kept = textindex.kept_after_repeats(index.terms, buckets).collect()
-    kept_by_doc = defaultdict(list)
+    kept = textindex.kept_bucket_terms(index.terms, index.postings, buckets).collect()
+    kept_by_doc = defaultdict(set)
     for r in kept:
-        kept_by_doc[r.review_id].append(r.term)
-    assert sorted(kept_by_doc[2]) == sorted([stem("first"), stem("words")])
-    assert len(kept_by_doc[1]) == len(analyse(f"{promo} then nothing"))
+        kept_by_doc[r.review_id].add(r.term)
+    assert kept_by_doc[2] == {stem("first"), stem("words")}
+    assert kept_by_doc[1] == set(analyse(f"{promo} then nothing"))
+    assert kept_by_doc[3] == set(analyse("plain other words here"))
+
+
+def test_stop_words_removed_by_pattern_as_by_list(spark):
+    from pyspark.sql import functions as F
+
+    from lumireview.functions.text import content_tokens, word_tokens
+
+    stops = F.array(*[F.lit(w) for w in STOP_WORDS])
+    for folder in ("odd", "sf0.01"):
+        df = spark.read.parquet(str(data_root() / folder / "review_records.parquet"))
+        both = df.select(
+            content_tokens("review_text").alias("a"),
+            F.filter(word_tokens("review_text"), lambda t: ~F.array_contains(stops, t)).alias("b"),
+        )
+        assert both.where(~F.equal_null(F.col("a"), F.col("b"))).count() == 0
 
 
 def test_corpus_stats_and_vocabulary(spark, corpus):
