@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # White space stripped from both ends of a cell: the characters Python's str.isspace() accepts,
 # i.e. U+0009-U+000D, U+001C-U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029,
 # U+202F, U+205F and U+3000.
-WHITE_SPACE_CLASS = (
-    r"[\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}"
-    r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-STRIP_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 # A plain decimal number, optionally signed, with an optional exponent ("4", "4.0", ".5", "3e+00").
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -25,7 +25,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def sanitize(c: Column | str) -> Column:
     """Make a cell load-safe: tab, CR and LF each become a space; outer white space is stripped."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.translate(col, "\t\r\n", "   "), STRIP_PATTERN, "")
+    return F.trim(F.translate(col, "\t\r\n", "   "), F.lit(WHITE_SPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -311,15 +311,55 @@ def name_fields(docs: DataFrame, ignore_above: int = 256) -> DataFrame:
 
 
 class TextIndex:
-    """The analysed form of a document collection's text field, as lazily built DataFrames."""
+    """The analysed form of a document collection's text field.
 
-    def __init__(self, docs: DataFrame, text_col: str = "review_text"):
+    Tables are built on first use. With ``materialize`` the stemmed term stream and the
+    postings, which several searches and reports read, are computed once into the shared
+    checkpoint folder instead of once per reader.
+    """
+
+    def __init__(self, docs: DataFrame, text_col: str = "review_text", materialize: bool = False):
         self.docs = docs
-        self.tokens = tokenize(docs, text_col)
-        self.vocabulary = vocabulary(self.tokens)
-        self.terms = stemmed_terms(self.tokens, self.vocabulary)
-        self.postings = postings(self.terms)
-        self.lengths = document_lengths(docs, self.tokens)
+        self.text_col = text_col
+        self._materialize = materialize
+        self._cache: dict[str, DataFrame] = {}
+
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            df = build()
+            if self._materialize:
+                from lumireview.session import materialize
+
+                df = materialize(df, f"text-{name}")
+            self._cache[name] = df
+        return self._cache[name]
+
+    @property
+    def tokens(self) -> DataFrame:
+        return tokenize(self.docs, self.text_col)
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        return vocabulary(self.tokens)
+
+    def _term_stream(self) -> DataFrame:
+        if "terms" in self._cache:
+            return self._cache["terms"]
+        return stemmed_terms(self.tokens, self.vocabulary)
+
+    @property
+    def terms(self) -> DataFrame:
+        return self._keep("terms", self._term_stream)
+
+    @property
+    def postings(self) -> DataFrame:
+        return self._keep("postings", lambda: postings(self._term_stream()))
+
+    @property
+    def lengths(self) -> DataFrame:
+        """(review_id, dl) for every document, read off its token array without a shuffle."""
+        dl = F.size(F.coalesce(content_tokens(self.text_col), F.array().cast("array<string>")))
+        return self.docs.select("review_id", dl.cast("int").alias("dl"))
 
     def frequencies(self) -> DataFrame:
         """(term, df) over all documents."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumireview import session
 from lumireview.operators import facets, textindex
 from lumireview.plans import inputs
 from lumireview.plans.duckdb_sql import DOCS_CTES, tokens_of, with_ctes
@@ -11,8 +12,16 @@ from lumireview.plans.duckdb_sql import DOCS_CTES, tokens_of, with_ctes
 STANDARD_QUERY = "sensitive skin irritation"
 
 
-def _index(spark: SparkSession, tables_dir: str) -> textindex.TextIndex:
-    return textindex.TextIndex(inputs.search_docs(spark, tables_dir))
+def _index(spark: SparkSession, tables_dir: str, materialize: bool = True) -> textindex.TextIndex:
+    """The review-text index over the searchable documents.
+
+    The documents and the index tables are read by several steps of one job, so they are
+    computed once into the shared checkpoint folder.
+    """
+    docs = inputs.search_docs(spark, tables_dir)
+    if materialize:
+        docs = session.materialize(docs, "search-documents")
+    return textindex.TextIndex(docs, materialize=materialize)
 
 
 def _cohort_tags(spark: SparkSession, tables_dir: str, index: textindex.TextIndex) -> DataFrame:
@@ -22,7 +31,7 @@ def _cohort_tags(spark: SparkSession, tables_dir: str, index: textindex.TextInde
 
 def tokenize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, position, token) of every document's kept tokens."""
-    return _index(spark, tables_dir).tokens
+    return _index(spark, tables_dir, materialize=False).tokens
 
 
 TOKENIZE_REVIEW_TEXT_SQL = with_ctes(
@@ -95,20 +104,22 @@ def significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most over-represented terms of the low and high rating buckets."""
     index = _index(spark, tables_dir)
     buckets = facets.rating_buckets(index.docs)
-    return textindex.significant_terms(index.docs, index.terms, index.postings, buckets)
+    terms = index.terms
+    return textindex.significant_terms(index.docs, terms, index.postings, buckets)
 
 
 def cohort_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most over-represented terms of each text cohort."""
     index = _index(spark, tables_dir)
+    terms = index.terms
     buckets = _cohort_tags(spark, tables_dir, index).withColumnRenamed("cohort", "bucket")
-    terms = textindex.significant_terms(index.docs, index.terms, index.postings, buckets)
-    return terms.withColumnRenamed("bucket", "cohort")
+    top = textindex.significant_terms(index.docs, terms, index.postings, buckets)
+    return top.withColumnRenamed("bucket", "cohort")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-token passages found in at least two documents."""
-    return textindex.repeated_passages(_index(spark, tables_dir).tokens)
+    return textindex.repeated_passages(_index(spark, tables_dir, materialize=False).tokens)
 
 
 REPEATED_PASSAGES_SQL = with_ctes(

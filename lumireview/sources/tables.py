@@ -15,5 +15,15 @@ RAW_TABLES = (
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` (``<tables_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from ``tables_dir`` (``<tables_dir>/<name>.parquet``).
+
+    Cleaning and text analysis are CPU-heavy per row. A small table stored as a single row
+    group scans as one task, so when the scan has fewer partitions than the cluster has cores
+    its rows are spread evenly first; a large table already scans in many partitions and is
+    read as is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
