@@ -243,28 +243,64 @@ def covered_positions(terms: DataFrame, buckets: DataFrame, size: int = SHINGLE_
     )
 
 
-def kept_bucket_terms(
+def covered_bucket_terms(
     terms: DataFrame, index: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE
 ) -> DataFrame:
-    """(bucket, review_id, term) for terms with at least one occurrence outside repeated passages.
+    """(bucket, review_id, term) where every occurrence of the term lies in a repeated passage.
 
-    Postings give each document's terms with their frequency; a term drops out of a bucket
-    document only when every one of its occurrences there is covered.
+    Such a term no longer counts for that bucket document. The table is small: it only holds
+    documents that share a passage with an earlier document of the bucket.
     """
     covered = covered_positions(terms, buckets, size)
-    covered_terms = (
+    counted = (
         covered.join(terms, ["review_id", "position"])
         .groupBy("bucket", "review_id", "term")
         .agg(F.count(F.lit(1)).alias("_covered"))
     )
-    doc_terms = index.select("review_id", "term", "tf").join(buckets, "review_id")
     return (
-        doc_terms.join(covered_terms, ["bucket", "review_id", "term"], "left")
-        .where(F.col("_covered").isNull() | (F.col("_covered") < F.col("tf")))
+        counted.join(index.select("review_id", "term", "tf"), ["review_id", "term"])
+        .where(F.col("_covered") >= F.col("tf"))
         .select("bucket", "review_id", "term")
     )
 
 
+def bucket_doc_counts(
+    terms: DataFrame, index: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE
+) -> DataFrame:
+    """(bucket, term, doc_count): bucket documents containing the term outside repeated passages.
+
+    Documents containing the term are counted straight from the postings (aggregated before
+    any shuffle, however many buckets a document is in); documents where all its occurrences
+    are covered are then subtracted.
+    """
+    containing = (
+        index.select("review_id", "term")
+        .join(buckets, "review_id")
+        .groupBy("bucket", "term")
+        .agg(F.count(F.lit(1)).alias("_all"))
+    )
+    covered = (
+        covered_bucket_terms(terms, index, buckets, size)
+        .groupBy("bucket", "term")
+        .agg(F.count(F.lit(1)).alias("_gone"))
+    )
+    counts = containing.join(covered, ["bucket", "term"], "left").select(
+        "bucket", "term", (F.col("_all") - F.coalesce("_gone", F.lit(0))).alias("doc_count")
+    )
+    return counts.where(F.col("doc_count") > 0)
+
+
+def kept_bucket_terms(
+    terms: DataFrame, index: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE
+) -> DataFrame:
+    """(bucket, review_id, term) for terms with at least one occurrence outside repeated passages."""
+    doc_terms = index.select("review_id", "term").join(buckets, "review_id")
+    gone = covered_bucket_terms(terms, index, buckets, size)
+    return doc_terms.join(gone, ["bucket", "review_id", "term"], "left_anti").select(
+        "bucket", "review_id", "term"
+    )
+
+
 def significant_terms(
     docs: DataFrame,
     terms: DataFrame,
@@ -278,8 +314,7 @@ def significant_terms(
     fg = bucket documents containing the term (repeated passages ignored) / bucket size,
     bg = all documents containing the term / all documents, score = (fg - bg) * fg / bg.
     """
-    kept = kept_bucket_terms(terms, index, buckets)
-    fg = kept.groupBy("bucket", "term").agg(F.count(F.lit(1)).alias("doc_count"))
+    fg = bucket_doc_counts(terms, index, buckets)
     bucket_sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("_bucket_size"))
     candidate_terms = fg.select("term").distinct()
     bg = document_frequencies(index.join(candidate_terms, "term", "left_semi")).withColumnRenamed(

@@ -145,9 +145,17 @@ def end_to_end_refresh(
     # Searchable store, text index, facets and searches.
     docs = out.table("search", "search/documents", documents.search_documents(reviews, products))
     index = textindex.TextIndex(docs)
-    postings = out.table("search", "search/postings", index.postings)
+    terms = out.table("search", "search/terms", index.terms)
+    postings = out.table("search", "search/postings", textindex.postings(terms))
     lengths = out.table("search", "search/document_lengths", index.lengths)
     out.table("search", "search/document_frequencies", textindex.document_frequencies(postings))
+    title = textindex.TextIndex(docs, "review_title")
+    title_postings = out.table("search", "search/title_postings", title.postings)
+    out.table("search", "search/title_document_lengths", title.lengths)
+    out.table(
+        "search", "search/title_document_frequencies",
+        textindex.document_frequencies(title_postings),
+    )
     reconciliation = out.table(
         "validate", "validate/rating_reconciliation",
         facets.rating_distribution_reconciliation(reviews, docs),
@@ -169,7 +177,7 @@ def end_to_end_refresh(
             postings, lengths, requests.where(F.col("kind") == "search")
         ),
         "significant_terms": textindex.significant_terms(
-            docs, index.terms, postings, facets.rating_buckets(docs)
+            docs, terms, postings, facets.rating_buckets(docs)
         ),
     }
     for name, df in facet_frames.items():

@@ -24,9 +24,13 @@ def _index(spark: SparkSession, tables_dir: str, materialize: bool = True) -> te
     return textindex.TextIndex(docs, materialize=materialize)
 
 
-def _cohort_tags(spark: SparkSession, tables_dir: str, index: textindex.TextIndex) -> DataFrame:
+def _cohort_tags(
+    spark: SparkSession, tables_dir: str, index: textindex.TextIndex, materialize: bool = False
+) -> DataFrame:
+    """(cohort, review_id) tags; written once when a job reads them in several places."""
     cohorts = inputs.requests(spark, tables_dir, "cohort").select("name", "query_text")
-    return textindex.tag_cohorts(index.postings, cohorts)
+    tags = textindex.tag_cohorts(index.postings, cohorts)
+    return session.materialize(tags, "cohort-tags") if materialize else tags
 
 
 def tokenize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +58,31 @@ def build_review_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _index(spark, tables_dir).postings.select("review_id", "term", "tf")
 
 
+def review_title_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(review_id, term, tf) postings of review_title, analysed exactly like review_text."""
+    docs = inputs.search_docs(spark, tables_dir)
+    return textindex.TextIndex(docs, "review_title").postings.select("review_id", "term", "tf")
+
+
+def write_review_index(spark: SparkSession, tables_dir: str, output_dir: str) -> dict[str, str]:
+    """Write postings, document lengths and document frequencies of review_text and review_title.
+
+    Returns the written folders by name. Each field's postings are written first and its
+    frequencies are computed from the written postings.
+    """
+    docs = session.materialize(inputs.search_docs(spark, tables_dir), "search-documents")
+    written = {}
+    for field in ("review_text", "review_title"):
+        index = textindex.TextIndex(docs, field)
+        base = f"{output_dir.rstrip('/')}/{field}"
+        index.postings.select("review_id", "term", "tf").write.mode("overwrite").parquet(f"{base}/postings")
+        index.lengths.write.mode("overwrite").parquet(f"{base}/document_lengths")
+        stored = spark.read.parquet(f"{base}/postings")
+        textindex.document_frequencies(stored).write.mode("overwrite").parquet(f"{base}/document_frequencies")
+        written.update({f"{field}/{n}": f"{base}/{n}" for n in ("postings", "document_lengths", "document_frequencies")})
+    return written
+
+
 def corpus_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents, documents with tokens, tokens, vocabulary and mean length."""
     index = _index(spark, tables_dir)
@@ -78,7 +107,7 @@ def tag_text_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_cohort_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort: document count, rating statistics and its ten largest secondary categories."""
     index = _index(spark, tables_dir)
-    return facets.cohort_facets(_cohort_tags(spark, tables_dir, index), index.docs)
+    return facets.cohort_facets(_cohort_tags(spark, tables_dir, index, True), index.docs)
 
 
 def cohort_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +141,8 @@ def cohort_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most over-represented terms of each text cohort."""
     index = _index(spark, tables_dir)
     terms = index.terms
-    buckets = _cohort_tags(spark, tables_dir, index).withColumnRenamed("cohort", "bucket")
+    tags = _cohort_tags(spark, tables_dir, index, materialize=True)
+    buckets = tags.withColumnRenamed("cohort", "bucket")
     top = textindex.significant_terms(index.docs, terms, index.postings, buckets)
     return top.withColumnRenamed("bucket", "cohort")
 
