@@ -190,7 +190,7 @@ def latest_documents(versions: DataFrame, order_cols: tuple[str, ...] = ("chunk_
     """Keep the last accepted version of each review_id in read order (upsert by id)."""
     ordering = F.struct(*order_cols)
     return (
-        versions.where(F.col("accepted"))
+        versions.where(F.col("accepted") & F.col("review_id").isNotNull())
         .groupBy("review_id")
         .agg(F.max_by(F.struct(*DOCUMENT_COLUMNS), ordering).alias("_doc"))
         .select("_doc.*")

@@ -7,6 +7,8 @@ cuts the lineage of every later step and keeps executor loss from recomputing fr
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +48,25 @@ class _Outputs:
         self.written.append((step, name, "parquet"))
         return self.spark.read.parquet(self.path(name))
 
+    def tables(self, step: str, frames: dict[str, DataFrame], workers: int = 4) -> dict[str, DataFrame]:
+        """Write independent outputs as concurrent Spark jobs; small jobs then share the cores."""
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {name: pool.submit(self.table, step, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def text(self, step: str, name: str) -> None:
         self.written.append((step, name, "text"))
 
-    def summary(self) -> DataFrame:
-        rows = []
-        for step, name, kind in self.written:
+    def summary(self, workers: int = 8) -> DataFrame:
+        """One row per written output with its row count (counted concurrently)."""
+
+        def count(entry: tuple[str, str, str]) -> tuple[str, str, str, int]:
+            step, name, kind = entry
             reader = self.spark.read.parquet if kind == "parquet" else self.spark.read.text
-            rows.append((step, name, self.path(name), reader(self.path(name)).count()))
+            return step, name, self.path(name), reader(self.path(name)).count()
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            rows = list(pool.map(count, self.written))
         return self.spark.createDataFrame(
             rows, "step string, output string, path string, row_count bigint"
         )
@@ -97,12 +110,9 @@ def end_to_end_refresh(
         "orphan_review_report": profiling.orphan_review_report(reviews, products),
         "duplicate_catalogue_keys": profiling.duplicate_catalogue_keys(products),
     }
-    for name, df in stats.items():
-        out.table("statistics", f"statistics/{name}", df)
-    profile = out.table(
-        "statistics", "statistics/profile_category_stats",
-        rankings.profile_category_stats(reviews, products),
-    )
+    stats["profile_category_stats"] = rankings.profile_category_stats(reviews, products)
+    written = out.tables("statistics", {f"statistics/{n}": df for n, df in stats.items()})
+    profile = written["statistics/profile_category_stats"]
 
     # Export: every (review, catalogue row) pair, as a table and as tab-separated text.
     export_docs = out.table("export", "review_documents", documents.review_documents(reviews, products))
@@ -180,8 +190,7 @@ def end_to_end_refresh(
             docs, terms, postings, facets.rating_buckets(docs)
         ),
     }
-    for name, df in facet_frames.items():
-        out.table("search", f"search/{name}", df)
+    out.tables("search", {f"search/{n}": df for n, df in facet_frames.items()})
 
     # Heatmap.
     grid = matrix.recommendation_matrix(profile.where(F.col("secondary_category").isNotNull()))

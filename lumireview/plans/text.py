@@ -50,12 +50,12 @@ WHERE len(toks) > 0""",
 
 def stem_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(token, term) for every distinct review token."""
-    return _index(spark, tables_dir).vocabulary
+    return _index(spark, tables_dir, materialize=False).vocabulary
 
 
 def build_review_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, term, tf) postings of review_text."""
-    return _index(spark, tables_dir).postings.select("review_id", "term", "tf")
+    return _index(spark, tables_dir, materialize=False).postings.select("review_id", "term", "tf")
 
 
 def review_title_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def corpus_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(request_id, review_id) for documents sharing an analysed term with a request."""
-    index = _index(spark, tables_dir)
+    index = _index(spark, tables_dir, materialize=False)
     requests = inputs.read_table(spark, tables_dir, "search_requests").select(
         "request_id", "query_text"
     )
@@ -101,7 +101,7 @@ def match_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_text_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(cohort, review_id) for every cohort a document falls into."""
-    return _cohort_tags(spark, tables_dir, _index(spark, tables_dir))
+    return _cohort_tags(spark, tables_dir, _index(spark, tables_dir, materialize=False))
 
 
 def text_cohort_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
