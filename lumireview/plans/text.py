@@ -12,14 +12,17 @@ from lumireview.plans.duckdb_sql import DOCS_CTES, tokens_of, with_ctes
 STANDARD_QUERY = "sensitive skin irritation"
 
 
-def _index(spark: SparkSession, tables_dir: str, materialize: bool = True) -> textindex.TextIndex:
+def _index(
+    spark: SparkSession, tables_dir: str, materialize: bool = True, write_docs: bool = True
+) -> textindex.TextIndex:
     """The review-text index over the searchable documents.
 
-    The documents and the index tables are read by several steps of one job, so they are
-    computed once into the shared checkpoint folder.
+    Stemming reads the documents' tokens twice (distinct vocabulary, then the token stream),
+    so the documents are written once by default. With ``materialize`` the term stream and
+    postings are also written once, for jobs that read them in several places.
     """
     docs = inputs.search_docs(spark, tables_dir)
-    if materialize:
+    if write_docs:
         docs = session.materialize(docs, "search-documents")
     return textindex.TextIndex(docs, materialize=materialize)
 
@@ -35,7 +38,7 @@ def _cohort_tags(
 
 def tokenize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(review_id, position, token) of every document's kept tokens."""
-    return _index(spark, tables_dir, materialize=False).tokens
+    return _index(spark, tables_dir, materialize=False, write_docs=False).tokens
 
 
 TOKENIZE_REVIEW_TEXT_SQL = with_ctes(
@@ -149,7 +152,9 @@ def cohort_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-token passages found in at least two documents."""
-    return textindex.repeated_passages(_index(spark, tables_dir, materialize=False).tokens)
+    return textindex.repeated_passages(
+        _index(spark, tables_dir, materialize=False, write_docs=False).tokens
+    )
 
 
 REPEATED_PASSAGES_SQL = with_ctes(

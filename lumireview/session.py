@@ -26,6 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -39,6 +44,9 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     not send Spark back to the raw input.
     """
     spark = df.sparkSession
+    if not has_shared_dir(spark):
+        # Without shared storage the plan stays lazy: slower, but never on a local folder.
+        return df
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
