@@ -131,3 +131,38 @@ def test_skin_type_counts_stream(spark, scratch_dir):
 
 def test_fixture_columns_cover_raw_table():
     assert len(REVIEW_RECORD_COLUMNS) == 22
+
+
+def test_numbered_lines_across_splits(spark, scratch_dir):
+    from pathlib import Path
+
+    from lumireview.sources.lines import read_lines
+
+    folder = Path(scratch_dir) / "parts"
+    folder.mkdir()
+    expected = {}
+    for f, n in (("000000_0", 5000), ("000001_0", 3), ("000002_0", 1)):
+        lines = [f"{f} line {i} café" for i in range(1, n + 1)]
+        (folder / f).write_text("\n".join(lines) + "\n", encoding="utf-8")
+        expected.update({(f, i): text for i, text in enumerate(lines, start=1)})
+    (folder / "_SUCCESS").write_text("")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = {(r.file_name, r.line_number): r.line for r in read_lines(spark, str(folder)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected
+
+
+def test_bulk_chunks_round_trip_through_upsert(spark, scratch_dir):
+    from lumireview.plans import loading
+    from lumireview.sources.lines import read_lines
+
+    tables = str(data_root() / "odd")
+    docs = loading.convert_export_to_bulk(spark, tables)
+    bulk_files.write_bulk_chunks(docs, f"{scratch_dir}/chunks", "reviews", docs_per_chunk=50)
+    lines = read_lines(spark, f"{scratch_dir}/chunks", file_col="chunk_file")
+    loaded = documents.latest_documents(documents.paired_bulk_documents(lines))
+    # Each review_id keeps one accepted version; all written documents parse back unchanged.
+    assert loaded.count() == docs.select("review_id").distinct().count()
+    assert loaded.exceptAll(docs).count() == 0
