@@ -23,9 +23,9 @@ def analyse(value: str | None) -> list[str]:
     return [stem(t) for t in TOKEN_RE.findall(value.lower()) if t not in STOP_WORDS]
 
 
-@pytest.fixture(scope="module")
-def corpus(spark):
-    tables = str(data_root() / "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def corpus(spark, request):
+    tables = str(data_root() / request.param)
     docs = inputs.search_docs(spark, tables).cache()
     rows = docs.select("review_id", "review_text", "rating").collect()
     terms = {r.review_id: analyse(r.review_text) for r in rows}
