@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from lumireview.operators import cleaning, documents
 from lumireview.sources.tables import read_table
 
-__all__ = ["read_table"]
-
 
 def raw_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_records")
