@@ -32,19 +32,38 @@ def tokenize(docs: DataFrame, text_col: str = "review_text", id_col: str = "revi
     ).withColumn("position", F.col("position").cast("int"))
 
 
+def tokens_with_length(docs: DataFrame, text_col: str = "review_text", id_col: str = "review_id") -> DataFrame:
+    """(review_id, dl, position, token): kept tokens carrying their document's token count.
+
+    The count is read off the same token array the rows are exploded from, so later groupings
+    by (review_id, term, dl) need no separate pass over the document.
+    """
+    arrays = docs.select(F.col(id_col).alias("review_id"), content_tokens(text_col).alias("_toks"))
+    return arrays.select(
+        "review_id",
+        F.size("_toks").cast("int").alias("dl"),
+        F.posexplode("_toks").alias("position", "token"),
+    ).withColumn("position", F.col("position").cast("int"))
+
+
 def vocabulary(tokens: DataFrame) -> DataFrame:
     """(token, term): each distinct token with its stem."""
     return tokens.select("token").distinct().withColumn("term", stem_terms("token"))
 
 
 def stemmed_terms(tokens: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
-    """(review_id, position, term): the token stream mapped through the vocabulary."""
+    """(review_id, position, term[, dl]): the token stream mapped through the vocabulary."""
     vocab = vocab if vocab is not None else vocabulary(tokens)
-    return tokens.join(vocab, "token").select("review_id", "position", "term")
+    keep = ["review_id", "position", "term"] + (["dl"] if "dl" in tokens.columns else [])
+    return tokens.join(vocab, "token").select(*keep)
 
 
 def postings(terms: DataFrame) -> DataFrame:
     """(review_id, term, tf, dl): term frequencies with the document's token count."""
+    if "dl" in terms.columns:
+        return terms.groupBy("review_id", "term", "dl").agg(
+            F.count(F.lit(1)).cast("int").alias("tf")
+        ).select("review_id", "term", "tf", "dl")
     per_term = terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
     return per_term.withColumn(
         "dl", F.sum("tf").over(Window.partitionBy("review_id")).cast("int")
@@ -380,7 +399,7 @@ class TextIndex:
     def _term_stream(self) -> DataFrame:
         if "terms" in self._cache:
             return self._cache["terms"]
-        return stemmed_terms(self.tokens, self.vocabulary)
+        return stemmed_terms(tokens_with_length(self.docs, self.text_col), self.vocabulary)
 
     @property
     def terms(self) -> DataFrame:
