@@ -25,11 +25,19 @@ SHINGLE_SIZE = 6
 
 
 def tokenize(docs: DataFrame, text_col: str = "review_text", id_col: str = "review_id") -> DataFrame:
-    """(review_id, position, token): kept tokens of each document with 0-based positions."""
-    return docs.select(
-        F.col(id_col).alias("review_id"),
-        F.posexplode(content_tokens(text_col)).alias("position", "token"),
-    ).withColumn("position", F.col("position").cast("int"))
+    """(review_id, position, token): kept tokens of each document with 0-based positions.
+
+    The outer explode keeps Spark from inferring a "has tokens" filter, which would run the
+    token expression a second time per document; the empty rows it adds are dropped instead.
+    """
+    return (
+        docs.select(
+            F.col(id_col).alias("review_id"),
+            F.posexplode_outer(content_tokens(text_col)).alias("position", "token"),
+        )
+        .where(F.col("token").isNotNull())
+        .withColumn("position", F.col("position").cast("int"))
+    )
 
 
 def tokens_with_length(docs: DataFrame, text_col: str = "review_text", id_col: str = "review_id") -> DataFrame:
@@ -39,11 +47,15 @@ def tokens_with_length(docs: DataFrame, text_col: str = "review_text", id_col: s
     by (review_id, term, dl) need no separate pass over the document.
     """
     arrays = docs.select(F.col(id_col).alias("review_id"), content_tokens(text_col).alias("_toks"))
-    return arrays.select(
-        "review_id",
-        F.size("_toks").cast("int").alias("dl"),
-        F.posexplode("_toks").alias("position", "token"),
-    ).withColumn("position", F.col("position").cast("int"))
+    return (
+        arrays.select(
+            "review_id",
+            F.size("_toks").cast("int").alias("dl"),
+            F.posexplode_outer("_toks").alias("position", "token"),
+        )
+        .where(F.col("token").isNotNull())
+        .withColumn("position", F.col("position").cast("int"))
+    )
 
 
 def vocabulary(tokens: DataFrame) -> DataFrame:
