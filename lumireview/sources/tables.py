@@ -27,3 +27,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
+
+
+def write_table(df: DataFrame, target: str) -> DataFrame:
+    """Replace ``target`` with ``df`` and return the written table, read back.
+
+    ``target`` is a storage path (it contains '/' or a scheme) written as Parquet, or a
+    catalog table name, optionally database-qualified, saved with ``saveAsTable``.
+    """
+    spark = df.sparkSession
+    if "/" in target or ":" in target:
+        df.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+    df.write.mode("overwrite").saveAsTable(target)
+    return spark.table(target)

@@ -58,14 +58,49 @@ def start_review_ingest(
     return writer.start()
 
 
-def current_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The merged cleaned table: the latest stored version of each review record."""
-    versions = spark.read.parquet(store_dir)
+def _versions(spark: SparkSession, store_dir: str, snapshot_dir: str | None) -> DataFrame:
+    """All stored versions, or the newest snapshot plus the batches written after it."""
+    batches = spark.read.parquet(store_dir)
+    if snapshot_dir is None:
+        return batches
+    try:
+        snapshots = spark.read.parquet(snapshot_dir)
+    except Exception:
+        # No snapshot has been written yet.
+        return batches
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    newest = snapshots.where(F.col("upto") == upto).drop("upto")
+    return newest.unionByName(batches.where(F.col("batch_id") > upto))
+
+
+def _latest_reviews(versions: DataFrame) -> DataFrame:
     payload = list(REVIEW_COLUMNS)
     latest = versions.groupBy(*REVIEW_KEY).agg(
-        F.max_by(F.struct(*payload), F.col("batch_id")).alias("_row")
+        F.max_by(F.struct("batch_id", *payload), F.col("batch_id")).alias("_row")
     )
-    return latest.select(*REVIEW_KEY, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    return latest.select(*REVIEW_KEY, "_row.batch_id", *[F.col(f"_row.{c}").alias(c) for c in payload])
+
+
+def current_reviews(spark: SparkSession, store_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The merged cleaned table: the latest stored version of each review record.
+
+    With ``snapshot_dir``, reading starts from the newest compacted snapshot, so its cost
+    follows the table size plus recent batches rather than the whole history of versions.
+    """
+    return _latest_reviews(_versions(spark, store_dir, snapshot_dir)).drop("batch_id")
+
+
+def compact_reviews(spark: SparkSession, store_dir: str, snapshot_dir: str) -> int:
+    """Write the current cleaned table as snapshot ``upto=<last batch>``; return that batch id.
+
+    The batch folders are left untouched; a snapshot only changes where reads start.
+    """
+    upto = spark.read.parquet(store_dir).agg(F.max("batch_id")).first()[0]
+    current = _latest_reviews(_versions(spark, store_dir, snapshot_dir))
+    current.where(F.col("batch_id") <= upto).write.mode("overwrite").parquet(
+        f"{snapshot_dir.rstrip('/')}/upto={upto}"
+    )
+    return upto
 
 
 def start_skin_type_counts(

@@ -166,3 +166,31 @@ def test_bulk_chunks_round_trip_through_upsert(spark, scratch_dir):
     # Each review_id keeps one accepted version; all written documents parse back unchanged.
     assert loaded.count() == docs.select("review_id").distinct().count()
     assert loaded.exceptAll(docs).count() == 0
+
+
+def test_write_table_to_path_replaces_content(spark, scratch_dir):
+    from lumireview.sources.tables import write_table
+
+    target = f"{scratch_dir}/cleaned"
+    write_table(spark.range(5).toDF("n"), target)
+    back = write_table(spark.range(3).toDF("n"), target)
+    assert sorted(r.n for r in back.collect()) == [0, 1, 2]
+
+
+def test_compacted_review_store_reads_the_same(spark, scratch_dir):
+    raw = spark.read.parquet(str(data_root() / "sf0.001" / "review_records.parquet"))
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    landing, store, snaps = f"{scratch_dir}/landing", f"{scratch_dir}/store", f"{scratch_dir}/snapshots"
+    args = (landing, store, f"{scratch_dir}/ckpt", raw.schema)
+    raw.where(F.col("source_file").isin(files[:3])).write.partitionBy("source_file").parquet(landing)
+    ingest.start_review_ingest(spark, *args).awaitTermination()
+    upto = ingest.compact_reviews(spark, store, snaps)
+    raw.where(~F.col("source_file").isin(files[:3])).write.mode("append").partitionBy("source_file").parquet(landing)
+    # A file staged twice arrives again after the snapshot.
+    raw.where(F.col("source_file") == files[0]).write.mode("append").partitionBy("source_file").parquet(landing)
+    ingest.start_review_ingest(spark, *args).awaitTermination()
+    full = ingest.current_reviews(spark, store)
+    from_snapshot = ingest.current_reviews(spark, store, snaps)
+    assert upto >= 0
+    assert full.count() == from_snapshot.count()
+    assert full.exceptAll(from_snapshot).count() == 0
