@@ -58,9 +58,18 @@ def tokens_with_length(docs: DataFrame, text_col: str = "review_text", id_col: s
     )
 
 
-def vocabulary(tokens: DataFrame) -> DataFrame:
-    """(token, term): each distinct token with its stem."""
-    return tokens.select("token").distinct().withColumn("term", stem_terms("token"))
+def vocabulary(tokens: DataFrame, write: bool = True) -> DataFrame:
+    """(token, term): each distinct token with its stem, computed once.
+
+    A join on ``term`` makes Spark infer "term is not null" and push that filter through the
+    distinct, which would run the stemmer on every token occurrence. Writing the small
+    vocabulary once (when a shared folder is configured) keeps stemming at one call per
+    distinct token.
+    """
+    from lumireview.session import materialize
+
+    vocab = tokens.select("token").distinct().withColumn("term", stem_terms("token"))
+    return materialize(vocab, "vocabulary") if write else vocab
 
 
 def stemmed_terms(tokens: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
@@ -117,8 +126,8 @@ def corpus_stats(docs: DataFrame, tokens: DataFrame, vocab: DataFrame) -> DataFr
 def analyse_queries(queries: DataFrame, key_cols: list[str], text_col: str = "query_text") -> DataFrame:
     """(key..., term): the distinct analysed terms of each query, as for document text."""
     tokens = queries.select(*key_cols, F.explode(content_tokens(text_col)).alias("token"))
-    vocab = tokens.select("token").distinct().withColumn("term", stem_terms("token"))
-    return tokens.join(vocab, "token").select(*key_cols, "term").distinct()
+    # Query texts are few words: stemming them directly is cheaper than writing them out.
+    return tokens.join(vocabulary(tokens, write=False), "token").select(*key_cols, "term").distinct()
 
 
 def match(index: DataFrame, query_terms: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -406,7 +415,9 @@ class TextIndex:
 
     @property
     def vocabulary(self) -> DataFrame:
-        return vocabulary(self.tokens)
+        if "vocabulary" not in self._cache:
+            self._cache["vocabulary"] = vocabulary(self.tokens)
+        return self._cache["vocabulary"]
 
     def _term_stream(self) -> DataFrame:
         if "terms" in self._cache:

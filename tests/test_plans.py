@@ -30,7 +30,15 @@ def test_no_python_outside_stemming(spark):
         documents.top_brands_facet(spark, tables),
     ):
         assert "ArrowEvalPython" not in plan_of(df) and "BatchEvalPython" not in plan_of(df)
-    assert "ArrowEvalPython" in plan_of(text.stem_vocabulary(spark, tables))
+    from lumireview.operators import textindex
+    from lumireview.plans import inputs
+
+    tokens = textindex.tokenize(inputs.search_docs(spark, tables))
+    vocab_plan = plan_of(textindex.vocabulary(tokens, write=False))
+    # Stemming runs once, on the distinct tokens: above the aggregation, never below it.
+    assert vocab_plan.count("ArrowEvalPython") == 1
+    assert vocab_plan.index("ArrowEvalPython") < vocab_plan.index("HashAggregate")
+    assert "ArrowEvalPython" not in plan_of(text.stem_vocabulary(spark, tables))
 
 
 def test_review_ids_avoid_single_partition_window(spark):
