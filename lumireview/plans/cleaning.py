@@ -59,3 +59,24 @@ def explode_ingredient_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPLODE_INGREDIENT_TERMS_SQL = with_ctes(
     PRODUCTS_CTE, INGREDIENT_TERMS_CTE, body="SELECT * FROM ingredient_terms"
 )
+
+
+def stage_review_files(spark: SparkSession, csv_paths: str | list[str], output_dir: str) -> int:
+    """Stage raw review CSV files: read by header name, sanitise, write staging text.
+
+    Replaces what ``output_dir`` held and returns the number of records written.
+    """
+    from lumireview.sources.csv_files import read_review_csvs
+    from lumireview.sources.delimited import write_tsv
+
+    write_tsv(cleaning.stage_review_records(read_review_csvs(spark, csv_paths)), output_dir)
+    return spark.read.text(output_dir).count()
+
+
+def stage_catalogue_file(spark: SparkSession, csv_path: str, output_dir: str) -> int:
+    """Stage the product CSV file the same way; returns the number of records written."""
+    from lumireview.sources.csv_files import read_catalogue_csv
+    from lumireview.sources.delimited import write_tsv
+
+    write_tsv(cleaning.stage_catalogue_records(read_catalogue_csv(spark, csv_path)), output_dir)
+    return spark.read.text(output_dir).count()

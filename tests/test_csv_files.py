@@ -61,3 +61,18 @@ def test_catalogue_file_by_name(spark, scratch_dir):
     assert len(got) == 1
     assert got[0].product_id == "PD1" and got[0].ingredients == "['Water, Glycerin']"
     assert list(got[0].asDict()) == list(CATALOGUE_COLUMNS)
+
+
+def test_stage_review_files_writes_one_line_per_record(spark, scratch_dir):
+    from lumireview.plans.cleaning import stage_review_files
+
+    folder = Path(scratch_dir) / "reviews"
+    folder.mkdir()
+    # Made-up review file whose cells hold a tab, a line break and padding.
+    write_csv(folder / "reviews_c_masked.csv", ["rating", "review_text", "product_id"],
+              [["5", "line one\nline\ttwo ", " P1 "], ["", "", ""]])
+    written = stage_review_files(spark, str(folder), f"{scratch_dir}/staging")
+    assert written == 2
+    lines = sorted(r.value for r in spark.read.text(f"{scratch_dir}/staging").collect())
+    assert all(len(line.split("\t")) == 21 for line in lines)
+    assert any("line one line two" in line and "\tP1\t" in line for line in lines)
