@@ -175,7 +175,34 @@ def start_document_upsert(
     return writer.start()
 
 
-def current_documents(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The document table: the last accepted version of each review_id in read order."""
-    versions = spark.read.parquet(store_dir).drop("batch_id")
+def _latest_document_versions(versions: DataFrame) -> DataFrame:
+    """The last accepted version row of each review_id, keeping its read position."""
+    order = F.struct("chunk_file", "line_number")
+    latest = (
+        versions.where(F.col("accepted") & F.col("review_id").isNotNull())
+        .groupBy("review_id")
+        .agg(F.max_by(F.struct(*versions.columns), order).alias("_v"))
+    )
+    return latest.select("_v.*")
+
+
+def current_documents(spark: SparkSession, store_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The document table: the last accepted version of each review_id in read order.
+
+    With ``snapshot_dir``, reading starts from the newest compacted snapshot.
+    """
+    versions = _versions(spark, store_dir, snapshot_dir).drop("batch_id")
     return documents.latest_documents(versions)
+
+
+def compact_documents(spark: SparkSession, store_dir: str, snapshot_dir: str) -> int:
+    """Write the latest accepted version of every document as snapshot ``upto=<last batch>``.
+
+    Versions keep their read position, so later batches still win or lose by chunk order.
+    """
+    upto = spark.read.parquet(store_dir).agg(F.max("batch_id")).first()[0]
+    versions = _versions(spark, store_dir, snapshot_dir).where(F.col("batch_id") <= upto)
+    _latest_document_versions(versions).write.mode("overwrite").parquet(
+        f"{snapshot_dir.rstrip('/')}/upto={upto}"
+    )
+    return upto

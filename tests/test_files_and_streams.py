@@ -194,3 +194,20 @@ def test_compacted_review_store_reads_the_same(spark, scratch_dir):
     assert upto >= 0
     assert full.count() == from_snapshot.count()
     assert full.exceptAll(from_snapshot).count() == 0
+
+
+def test_compacted_document_store_reads_the_same(spark, scratch_dir):
+    bulk = spark.read.parquet(str(data_root() / "odd" / "bulk_lines.parquet"))
+    chunks = sorted(r[0] for r in bulk.select("chunk_file").distinct().collect())
+    landing, store, snaps = f"{scratch_dir}/landing", f"{scratch_dir}/store", f"{scratch_dir}/snapshots"
+    args = (landing, store, f"{scratch_dir}/audit", f"{scratch_dir}/ckpt", bulk.schema)
+    first, rest = chunks[: len(chunks) // 2], chunks[len(chunks) // 2 :]
+    bulk.where(F.col("chunk_file").isin(first)).write.partitionBy("chunk_file").parquet(landing)
+    ingest.start_document_upsert(spark, *args).awaitTermination()
+    ingest.compact_documents(spark, store, snaps)
+    bulk.where(F.col("chunk_file").isin(rest)).write.mode("append").partitionBy("chunk_file").parquet(landing)
+    ingest.start_document_upsert(spark, *args).awaitTermination()
+    batch = documents.latest_documents(documents.paired_bulk_documents(bulk))
+    from_snapshot = ingest.current_documents(spark, store, snaps)
+    assert from_snapshot.count() == batch.count()
+    assert from_snapshot.exceptAll(batch).count() == 0
