@@ -14,21 +14,28 @@ def shared_dir(spark: SparkSession) -> str:
     (``spark.checkpoint.dir`` or the SparkContext's checkpoint directory) and never invented
     here, because a machine-local folder would be lost with its executor.
     """
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    ctx_dir = _context_checkpoint_dir(spark)
     if ctx_dir:
         return ctx_dir.rstrip("/")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only have the configuration.
+        return None
+
+
 def has_shared_dir(spark: SparkSession) -> bool:
     """Whether the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+    return bool(_context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None))
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -23,10 +23,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     read as is.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def write_table(df: DataFrame, target: str) -> DataFrame:
