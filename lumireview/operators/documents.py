@@ -76,9 +76,14 @@ def chosen_catalogue_rows(products: DataFrame) -> DataFrame:
 
 
 def search_documents(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The searchable store: one document per reviewed, catalogued review_id."""
+    """The searchable store: one document per reviewed, catalogued review_id.
+
+    Given reviews without review_id (for facets that never need it), the documents come
+    without it too, which spares the numbering shuffle.
+    """
     chosen = chosen_catalogue_rows(products).select("product_id", *PRODUCT_FIELDS)
-    return reviews.join(chosen, "product_id").select(*DOCUMENT_COLUMNS)
+    joined = reviews.join(chosen, "product_id")
+    return joined.select(*[c for c in DOCUMENT_COLUMNS if c in joined.columns])
 
 
 def _field(parts: Column, i: int) -> Column:

@@ -39,7 +39,7 @@ FROM cleaned_reviews r JOIN product_info p ON r.product_id = p.product_id""",
 
 def document_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of review documents in the searchable store."""
-    return facets.document_count(inputs.search_docs(spark, tables_dir))
+    return facets.document_count(inputs.search_doc_rows(spark, tables_dir))
 
 
 DOCUMENT_COUNT_SQL = with_ctes(*DOCS, body="SELECT count(*) AS document_count FROM review_docs")
@@ -47,7 +47,7 @@ DOCUMENT_COUNT_SQL = with_ctes(*DOCS, body="SELECT count(*) AS document_count FR
 
 def rating_field_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count, min, max, avg and sum of document ratings."""
-    return facets.field_stats(inputs.search_docs(spark, tables_dir), "rating")
+    return facets.field_stats(inputs.search_doc_rows(spark, tables_dir), "rating")
 
 
 RATING_FIELD_STATS_SQL = with_ctes(
@@ -59,7 +59,7 @@ RATING_FIELD_STATS_SQL = with_ctes(
 
 def rating_terms_facet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document counts for the five lowest rating values."""
-    return facets.lowest_keys_facet(inputs.search_docs(spark, tables_dir), "rating", 5)
+    return facets.lowest_keys_facet(inputs.search_doc_rows(spark, tables_dir), "rating", 5)
 
 
 RATING_TERMS_FACET_SQL = with_ctes(
@@ -71,7 +71,7 @@ RATING_TERMS_FACET_SQL = with_ctes(
 
 def top_brands_facet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 brands with the most documents and their average rating."""
-    return facets.top_brands(inputs.search_docs(spark, tables_dir))
+    return facets.top_brands(inputs.search_doc_rows(spark, tables_dir))
 
 
 TOP_BRANDS_FACET_SQL = with_ctes(
@@ -83,7 +83,7 @@ TOP_BRANDS_FACET_SQL = with_ctes(
 
 def skin_type_facet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 largest skin types with average rating and recommendation rate."""
-    return facets.skin_type_facet(inputs.search_docs(spark, tables_dir))
+    return facets.skin_type_facet(inputs.search_doc_rows(spark, tables_dir))
 
 
 SKIN_TYPE_FACET_SQL = with_ctes(
@@ -96,7 +96,7 @@ SKIN_TYPE_FACET_SQL = with_ctes(
 
 def rating_bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents in the low (<= 2) and high (>= 5) rating buckets."""
-    return facets.rating_bucket_counts(inputs.search_docs(spark, tables_dir))
+    return facets.rating_bucket_counts(inputs.search_doc_rows(spark, tables_dir))
 
 
 RATING_BUCKET_COUNTS_SQL = with_ctes(

@@ -42,6 +42,11 @@ def search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.search_documents(reviews(spark, tables_dir), products(spark, tables_dir))
 
 
+def search_doc_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searchable documents without review_id, for facets that only count and average."""
+    return documents.search_documents(review_rows(spark, tables_dir), products(spark, tables_dir))
+
+
 def requests(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """Search or cohort requests."""
     return read_table(spark, tables_dir, "search_requests").where(F.col("kind") == kind)

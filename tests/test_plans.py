@@ -47,3 +47,9 @@ def test_review_ids_avoid_single_partition_window(spark):
     plan = plan_of(cleaning.clean_reviews(spark, str(data_root() / "sf0.01")))
     # Only the small per-block count table is ordered globally; review rows are windowed per block.
     assert "Window [row_number()" in plan
+
+
+def test_facets_skip_review_numbering(spark):
+    tables = str(data_root() / "sf0.01")
+    for df in (documents.document_count(spark, tables), documents.top_brands_facet(spark, tables)):
+        assert "row_number()" not in plan_of(df)
