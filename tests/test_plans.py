@@ -52,4 +52,6 @@ def test_review_ids_avoid_single_partition_window(spark):
 def test_facets_skip_review_numbering(spark):
     tables = str(data_root() / "sf0.01")
     for df in (documents.document_count(spark, tables), documents.top_brands_facet(spark, tables)):
-        assert "row_number()" not in plan_of(df)
+        # Reviews are numbered per block of record numbers; facets need no numbering at all.
+        assert "_block" not in plan_of(df)
+    assert "_block" in plan_of(documents.range_filtered_reviews(spark, tables))
