@@ -276,3 +276,16 @@ def near_duplicate_classes(
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("links", F.lit(0)).alias("links"),
     )
+
+
+def one_per_class(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float
+) -> DataFrame:
+    """The documents without near duplicates: the one with the least id of each class stays.
+
+    All columns are kept. Rows that repeat an id and text stay once; rows without an id all stay.
+    """
+    classes = near_duplicate_classes(docs.select(quoted(id_col), quoted(text_col)), id_col, text_col, **options)
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias(id_col)).distinct()
+    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.unionByName(docs.where(quoted(id_col).isNull()))

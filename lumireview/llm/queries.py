@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumireview.llm import bpe, decontamination, language
+from lumireview.llm.line_runs import remove_repeated_runs
 from lumireview.llm.near_duplicates import near_duplicate_classes
 
 
@@ -57,3 +58,9 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicate_classes(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the line runs that an earlier document already has."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_runs(documents).select("doc_id", "removed_lines", "text")
