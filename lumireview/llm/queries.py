@@ -7,9 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumireview.llm import bpe, decontamination, language
+from lumireview.llm import (
+    bpe,
+    decontamination,
+    language,
+    pseudo_likelihood,
+    quality,
+    toxicity,
+)
 from lumireview.llm.line_runs import remove_repeated_runs
 from lumireview.llm.near_duplicates import near_duplicate_classes
+from lumireview.llm.token_counts import count_tokens, piece_scores
+from lumireview.llm.vector_search import top_k
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +73,57 @@ def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the line runs that an earlier document already has."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeated_runs(documents).select("doc_id", "removed_lines", "text")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of unigram tokens of every document."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scores = piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(documents, scores).select("doc_id", "n_tokens")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth embedding.
+
+    Components are scaled by 256 and rounded down, so scores are exact integers.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    embeddings = (
+        read(spark, tables_dir, "embeddings")
+        .where(F.col("embedding").isNotNull() & F.forall("embedding", finite))
+        .select(
+            "vec_id",
+            F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+        )
+    )
+    return top_k(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def labelled_documents(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Text and one label of the labelled documents outside the held-out fifth."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read(spark, tables_dir, "labels").select("doc_id", label)
+    return documents.where(fold(5) != 0).join(labels, "doc_id").select("text", label)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labelled documents outside one fifth."""
+    model = quality.train(labelled_documents(spark, tables_dir, "quality"))
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(documents, model)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled documents outside one fifth."""
+    network = toxicity.train(labelled_documents(spark, tables_dir, "toxic"))
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, network)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a model of the whole corpus."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = pseudo_likelihood.score_texts(documents, *pseudo_likelihood.train(documents))
+    return scored.select("doc_id", "n_words", "log_likelihood", "mean_log_likelihood")

@@ -91,23 +91,27 @@ def _codes(pieces: list[str], owners: list[int]) -> tuple[np.ndarray, np.ndarray
     return codes, np.array(owners, np.int64), ends
 
 
+def words_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in a block of characters, and where each word starts."""
+    power, inverse = _powers()
+    inside = np.zeros(len(codes) + 1, bool)
+    np.not_equal(char_kinds(codes), 0, out=inside[1:])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, stops = edges[::2], edges[1::2]
+    sums = np.empty(len(codes) + 1, np.uint64)
+    sums[0] = 0
+    np.cumsum((codes + np.uint64(1)) * power[: len(codes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * inverse[starts]), starts
+
+
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words end in that array."""
     hashes: list[np.ndarray] = [np.empty(0, np.uint64)]
     counts = np.zeros(len(texts), np.int64)
-    power, inverse = _powers()
     for codes, owners, ends in code_blocks(texts):
-        inside = np.empty(len(codes) + 1, np.int8)
-        inside[0] = 0
-        np.not_equal(char_kinds(codes), 0, out=inside[1:].view(bool))
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, stops = edges[::2], edges[1::2]
-        sums = np.empty(len(codes) + 1, np.uint64)
-        sums[0] = 0
-        np.cumsum((codes + np.uint64(1)) * power[: len(codes)], out=sums[1:])
-        hashes.append(mix((sums[stops] - sums[starts]) * inverse[starts]))
-        per_piece = np.diff(np.searchsorted(starts, ends), prepend=0)
-        np.add.at(counts, owners, per_piece)
+        found, starts = words_of(codes)
+        hashes.append(found)
+        np.add.at(counts, owners, np.diff(np.searchsorted(starts, ends), prepend=0))
     return np.concatenate(hashes), np.cumsum(counts)
 
 
