@@ -273,10 +273,12 @@ def fit(
             place[order] = np.arange(len(text)) - first
         worst = place <= size // 4
         half = EPOCH_WINDOWS // 2
-        bad = random.permutation(np.flatnonzero(toxic & worst))[:half]
-        hard = random.permutation(np.flatnonzero(~toxic & (place <= size // 8)))[: half * 3 // 4]
-        easy = random.permutation(np.flatnonzero(~toxic))[: half - len(hard)]
-        order = random.permutation(np.concatenate([bad, hard, easy]))
+        kinds = (toxic & worst, half), (~toxic & (place <= size // 8), half * 3 // 4), (~toxic, half // 4)
+        shown = [  # small samples are shown several times
+            np.resize(random.permutation(np.flatnonzero(kind)), count if kind.any() else 0)
+            for kind, count in kinds
+        ]
+        order = random.permutation(np.concatenate(shown))
         for start in range(0, len(order), batch):
             some = order[start : start + batch]
             rate = 0.01 * (1 - 0.9 * epoch / epochs)
