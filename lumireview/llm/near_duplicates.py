@@ -285,7 +285,8 @@ def one_per_class(
 
     All columns are kept. Rows that repeat an id and text stay once; rows without an id all stay.
     """
-    classes = near_duplicate_classes(docs.select(quoted(id_col), quoted(text_col)), id_col, text_col, **options)
+    compared = docs.select(quoted(id_col), quoted(text_col))
+    classes = near_duplicate_classes(compared, id_col, text_col, **options)
     first = classes.where("doc_id = class_id").select(F.col("doc_id").alias(id_col)).distinct()
     kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col, text_col])
     return kept.unionByName(docs.where(quoted(id_col).isNull()))

@@ -2,10 +2,10 @@
 
 A text is described by counts of short runs of characters, of longer runs of character kinds
 (letters, digits, each other character), and of how its words repeat the words just before them.
-Runs are hashed into a fixed number of features. Weighted by rarity and reduced by a truncated singular value decomposition, the counts
-become a short latent-semantic vector. The vectors of a bounded sample of labelled documents are
-sent to all tasks; each document is compared with all of them exactly, and its nearest neighbours
-vote with weights that grow with their cosine similarity.
+Runs are hashed into a fixed number of features. Weighted by rarity and reduced by a truncated
+singular value decomposition, the counts become a short latent-semantic vector. The vectors of a
+bounded sample of labelled documents are sent to all tasks; each document is compared with all of
+them exactly, and its nearest neighbours vote with weights that grow with their cosine similarity.
 """
 
 from __future__ import annotations

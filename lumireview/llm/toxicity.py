@@ -139,7 +139,8 @@ class Network:
 
     def gates(self, vectors: np.ndarray) -> np.ndarray:
         """What each word adds to the gates, for both directions."""
-        return np.stack([vectors @ w + b for w, b in zip(self.weights["in"], self.weights["bias"], strict=True)])
+        ways = zip(self.weights["in"], self.weights["bias"], strict=True)
+        return np.stack([vectors @ weights + bias for weights, bias in ways])
 
     def forward(self, numbers: np.ndarray, gates: np.ndarray, keep: bool = False) -> tuple:
         """Scores of windows before the sigmoid; with ``keep`` also what training needs."""
