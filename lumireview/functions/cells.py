@@ -47,9 +47,15 @@ def lenient_int(c: Column | str) -> Column:
 
 
 def lenient_long(c: Column | str) -> Column:
-    """Parse a decimal number and truncate toward zero to bigint; junk or out-of-range is NULL."""
+    """Parse a decimal number and truncate toward zero to bigint; junk or out-of-range is NULL.
+
+    Whole numbers are read digit by digit, since a double can't tell ids above 2**53 apart.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double")).try_cast("bigint")
+    exact = F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("bigint")).otherwise(
+        col.try_cast("decimal(38,18)").try_cast("bigint")
+    )
+    return F.when(col.rlike(DECIMAL_PATTERN), exact)
 
 
 def is_bad_number(c: Column | str) -> Column:

@@ -20,21 +20,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VOWELS = frozenset("aeiou")
 
 
+def _consonants(word: str) -> list[bool]:
+    """Which letters are consonants; a y is one at the start and after a vowel."""
+    flags: list[bool] = []
+    for ch in word:
+        flags.append(ch not in _VOWELS and (ch != "y" or not flags or not flags[-1]))
+    return flags
+
+
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    return _consonants(word[: i + 1])[i]
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]: the number of vowel-consonant sequences."""
     m = 0
     prev_vowel = False
-    for i in range(len(stem)):
-        cons = _is_consonant(stem, i)
+    for cons in _consonants(stem):
         if cons and prev_vowel:
             m += 1
         prev_vowel = not cons
@@ -42,7 +44,7 @@ def _measure(stem: str) -> int:
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _ends_double_consonant(stem: str) -> bool:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # A token is a maximal run of letters and digits, optionally joined by an apostrophe, a right
 # single quotation mark or a period ("it's", "5.5"); everything else separates tokens.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['’.][\p{L}\p{N}]+)*"
+# Possessive quantifiers keep the matcher from remembering every step of a very long token.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['’.][\p{L}\p{N}]++)*+"
 
 # English stop words removed before stemming (the standard 33-word English list).
 STOP_WORDS = (

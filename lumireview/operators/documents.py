@@ -171,7 +171,12 @@ def paired_bulk_documents(bulk: DataFrame) -> DataFrame:
         "_doc",
         F.from_json("line", BULK_PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}),
     )
-    is_object = F.col("line").rlike(r"^\s*\{") & F.col("_doc._corrupt").isNull()
+    # The parser alone lets text after the object and single quotes pass; within an array and
+    # within another object, such a line breaks the outer value.
+    strict = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"d":'), "line", F.lit("}"))
+    ).isNotNull()
+    is_object = F.col("line").rlike(r"^\s*\{") & F.col("_doc._corrupt").isNull() & strict
     date_text = F.col("_doc.submission_time")
     fields = []
     for name in DOCUMENT_COLUMNS:

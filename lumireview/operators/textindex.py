@@ -130,6 +130,23 @@ def analyse_queries(queries: DataFrame, key_cols: list[str], text_col: str = "qu
     return tokens.join(vocabulary(tokens, write=False), "token").select(*key_cols, "term").distinct()
 
 
+def query_postings(
+    docs: DataFrame, query_terms: DataFrame, text_col: str = "review_text"
+) -> DataFrame:
+    """(review_id, term, tf, dl) for the terms of some queries, without indexing anything else.
+
+    The tokens that stem to a wanted term are looked up in the vocabulary and written down. Being
+    few, they usually reach all tasks as a broadcast, and every other token is dropped right where
+    its document is read, before any shuffle.
+    """
+    from lumireview.session import materialize
+
+    tokens = tokens_with_length(docs, text_col)
+    terms = query_terms.select("term").distinct()
+    wanted = materialize(vocabulary(tokens).join(terms, "term", "left_semi"), "query-vocabulary")
+    return postings(tokens.join(wanted, "token").select("review_id", "position", "term", "dl"))
+
+
 def match(index: DataFrame, query_terms: DataFrame, key_cols: list[str]) -> DataFrame:
     """(key..., review_id) for documents sharing at least one term with the query."""
     return (
@@ -159,7 +176,9 @@ def bm25_scores(
     k1: float = 1.2,
     b: float = 0.75,
 ) -> DataFrame:
-    """(key..., review_id, score): BM25 summed over each query's distinct terms.
+    """(key..., review_id, score): BM25 summed over each query's distinct terms, in term order.
+
+    The fixed order gives documents with equal parts equal scores, to the last digit.
 
     N and the mean document length cover documents with at least one token; both are scalar
     subqueries, evaluated once. Document frequencies are computed for the query terms only.
@@ -176,7 +195,12 @@ def bm25_scores(
         query_terms.join(hits, "term")
         .join(dfs, "term")
         .groupBy(*key_cols, "review_id")
-        .agg(F.sum(contrib).alias("score"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", contrib.alias("part")))).alias("_parts"))
+        .select(
+            *key_cols,
+            "review_id",
+            F.aggregate("_parts", F.lit(0.0), lambda total, one: total + one["part"]).alias("score"),
+        )
     )
 
 

@@ -8,7 +8,6 @@ from lumireview.operators import cleaning
 from lumireview.plans import inputs
 from lumireview.plans.duckdb_sql import (
     CLEANED_REVIEWS_CTE,
-    INGREDIENT_TERMS_CTE,
     PRODUCTS_CTE,
     san,
     with_ctes,
@@ -56,11 +55,6 @@ def explode_ingredient_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.terms(spark, tables_dir)
 
 
-EXPLODE_INGREDIENT_TERMS_SQL = with_ctes(
-    PRODUCTS_CTE, INGREDIENT_TERMS_CTE, body="SELECT * FROM ingredient_terms"
-)
-
-
 def stage_review_files(spark: SparkSession, csv_paths: str | list[str], output_dir: str) -> int:
     """Stage raw review CSV files: read by header name, sanitise, write staging text.
 

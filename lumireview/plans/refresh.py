@@ -132,10 +132,12 @@ def end_to_end_refresh(
         out.table("validate", "bulk/written_chunk_audit", validation.audit_chunks(written_chunks))
     )
 
-    # Load the received chunks into the document store (latest accepted version wins).
+    # Load the received chunks into the document store (latest accepted version wins). A chunk with
+    # an odd number of lines is set aside before anything is loaded.
     received = read_table(spark, tables_dir, "bulk_lines")
-    out.table("load", "load/received_chunk_audit", validation.audit_chunks(received))
-    versions = documents.paired_bulk_documents(received)
+    audit = out.table("load", "load/received_chunk_audit", validation.audit_chunks(received))
+    refused = out.table("load", "load/refused_chunks", audit.where("is_odd").select("chunk_file"))
+    versions = documents.paired_bulk_documents(received.join(refused, "chunk_file", "left_anti"))
     out.table("load", "load/document_store", documents.latest_documents(versions))
     out.table("load", "load/rejected_documents", documents.bulk_rejections(versions))
 

@@ -8,7 +8,6 @@ from lumireview.operators import ingredients, profiling, rankings
 from lumireview.plans import inputs
 from lumireview.plans.duckdb_sql import (
     CLEANED_REVIEWS_CTE,
-    INGREDIENT_TERMS_CTE,
     PRODUCTS_CTE,
     with_ctes,
 )
@@ -28,25 +27,6 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-DATASET_PROFILE_SQL = with_ctes(
-    *REVIEWS_AND_PRODUCTS,
-    body="""
-SELECT
-  (SELECT count(*) FROM cleaned_reviews) AS review_rows,
-  (SELECT count(DISTINCT product_id) FROM cleaned_reviews) AS reviewed_products,
-  (SELECT count(*) FROM product_info) AS catalogue_product_rows,
-  (SELECT count(*) FROM product_info WHERE primary_category = 'Skincare') AS catalogue_skincare_product_rows,
-  (SELECT count(DISTINCT r.product_id) FROM cleaned_reviews r WHERE r.product_id IN
-     (SELECT product_id FROM product_info WHERE primary_category = 'Skincare')) AS reviewed_skincare_products,
-  (SELECT count(DISTINCT brand_name) FROM product_info) AS brand_count,
-  (SELECT min(submission_time) FROM cleaned_reviews) AS first_review_date,
-  (SELECT max(submission_time) FROM cleaned_reviews) AS last_review_date,
-  (SELECT CAST(sum(CASE WHEN primary_category = 'Skincare' AND (ingredients IS NULL OR ingredients = '') THEN 1 ELSE 0 END) AS BIGINT) FROM product_info) AS skincare_products_missing_ingredients,
-  (SELECT CAST(sum(CASE WHEN primary_category = 'Skincare' THEN 1 ELSE 0 END) AS BIGINT) FROM product_info) AS skincare_products
-""",
-)
-
-
 def exact_duplicate_review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows repeating another row in every column but review_id."""
     return profiling.exact_duplicate_review_rows(inputs.review_rows(spark, tables_dir))
@@ -97,47 +77,11 @@ def rating_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.rating_noise(inputs.review_rows(spark, tables_dir))
 
 
-RATING_NOISE_SQL = with_ctes(
-    CLEANED_REVIEWS_CTE,
-    body="""
-SELECT count(*) AS review_count,
-  CAST(sum(CASE WHEN rating = 5 THEN 1 ELSE 0 END) AS BIGINT) AS five_star_reviews,
-  CAST(sum(CASE WHEN rating >= 4 THEN 1 ELSE 0 END) AS BIGINT) AS four_or_five_star_reviews,
-  CAST(sum(CASE WHEN rating <= 2 THEN 1 ELSE 0 END) AS BIGINT) AS one_or_two_star_reviews,
-  CAST(sum(CASE WHEN is_recommended = 0 AND rating >= 4 THEN 1 ELSE 0 END) AS BIGINT) AS high_rating_not_recommended_rows,
-  CAST(sum(CASE WHEN is_recommended = 1 AND rating <= 2 THEN 1 ELSE 0 END) AS BIGINT) AS low_rating_recommended_rows
-FROM cleaned_reviews""",
-)
-
-
 def missingness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing-value counts for seven review fields."""
     return profiling.missingness(inputs.review_rows(spark, tables_dir))
 
 
-def _missing_sql(field: str, cond: str) -> str:
-    return (
-        f"SELECT '{field}' AS field_name, CAST(sum(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT) "
-        f"AS missing_count, count(*) AS total_rows FROM cleaned_reviews"
-    )
-
-
-MISSINGNESS_REPORT_SQL = with_ctes(
-    CLEANED_REVIEWS_CTE,
-    body="\nUNION ALL\n".join(
-        [
-            _missing_sql("helpfulness", "helpfulness IS NULL"),
-            _missing_sql("review_title", "review_title IS NULL OR review_title = ''"),
-            _missing_sql("hair_color", "hair_color IS NULL OR hair_color = ''"),
-            _missing_sql("eye_color", "eye_color IS NULL OR eye_color = ''"),
-            _missing_sql("is_recommended", "is_recommended IS NULL"),
-            _missing_sql("skin_tone", "skin_tone IS NULL OR skin_tone = ''"),
-            _missing_sql("skin_type", "skin_type IS NULL OR skin_type = '' OR skin_type = 'unknown'"),
-        ]
-    ),
-)
-
-
 def skin_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned reviews per skin type, largest first."""
     return profiling.skin_type_distribution(inputs.review_rows(spark, tables_dir))
@@ -306,15 +250,6 @@ def top_ingredients_by_products(spark: SparkSession, tables_dir: str) -> DataFra
     return ingredients.top_ingredients(inputs.terms(spark, tables_dir))
 
 
-TOP_INGREDIENTS_BY_PRODUCTS_SQL = with_ctes(
-    PRODUCTS_CTE,
-    INGREDIENT_TERMS_CTE,
-    body="""
-SELECT ingredient, count(DISTINCT product_id) AS product_count FROM ingredient_terms
-GROUP BY ingredient ORDER BY product_count DESC, ingredient LIMIT 30""",
-)
-
-
 def ingredient_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review outcomes for the 30 skincare ingredients with most review mentions."""
     return ingredients.ingredient_review_stats(
@@ -322,21 +257,6 @@ def ingredient_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-INGREDIENT_REVIEW_STATS_SQL = with_ctes(
-    *REVIEWS_AND_PRODUCTS,
-    INGREDIENT_TERMS_CTE,
-    body="""
-SELECT t.ingredient, count(DISTINCT t.product_id) AS reviewed_product_count,
-  count(*) AS review_count, avg(r.rating) AS mean_review_rating,
-  avg(r.is_recommended) AS recommendation_rate,
-  CAST(sum(CASE WHEN r.rating >= 4 THEN 1 ELSE 0 END) AS BIGINT) AS high_rating_review_count,
-  CAST(sum(CASE WHEN r.rating <= 2 THEN 1 ELSE 0 END) AS BIGINT) AS low_rating_review_count
-FROM ingredient_terms t JOIN cleaned_reviews r ON t.product_id = r.product_id
-GROUP BY t.ingredient HAVING count(*) >= 100
-ORDER BY review_count DESC, ingredient LIMIT 30""",
-)
-
-
 def ingredient_skin_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes per ingredient and skin type with at least 100 review mentions."""
     return ingredients.ingredient_skin_type_stats(
@@ -344,12 +264,3 @@ def ingredient_skin_type_stats(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-INGREDIENT_SKIN_TYPE_STATS_SQL = with_ctes(
-    *REVIEWS_AND_PRODUCTS,
-    INGREDIENT_TERMS_CTE,
-    body="""
-SELECT t.ingredient, r.skin_type, count(*) AS review_count, avg(r.rating) AS mean_rating,
-  avg(r.is_recommended) AS recommendation_rate
-FROM ingredient_terms t JOIN cleaned_reviews r ON t.product_id = r.product_id
-GROUP BY t.ingredient, r.skin_type HAVING count(*) >= 100""",
-)

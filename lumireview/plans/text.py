@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumireview import session
 from lumireview.operators import facets, textindex
@@ -27,13 +28,12 @@ def _index(
     return textindex.TextIndex(docs, materialize=materialize)
 
 
-def _cohort_tags(
-    spark: SparkSession, tables_dir: str, index: textindex.TextIndex, materialize: bool = False
-) -> DataFrame:
-    """(cohort, review_id) tags; written once when a job reads them in several places."""
-    cohorts = inputs.requests(spark, tables_dir, "cohort").select("name", "query_text")
-    tags = textindex.tag_cohorts(index.postings, cohorts)
-    return session.materialize(tags, "cohort-tags") if materialize else tags
+def _cohort_tags(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    cohorts = inputs.requests(spark, tables_dir, "cohort").select(
+        F.col("name").alias("cohort"), "query_text"
+    )
+    terms = textindex.analyse_queries(cohorts, ["cohort"])
+    return textindex.match(textindex.query_postings(docs, terms), terms, ["cohort"])
 
 
 def tokenize_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,42 +94,47 @@ def corpus_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(request_id, review_id) for documents sharing an analysed term with a request."""
-    index = _index(spark, tables_dir, materialize=False)
+    docs = _index(spark, tables_dir, materialize=False).docs
     requests = inputs.read_table(spark, tables_dir, "search_requests").select(
         "request_id", "query_text"
     )
-    query_terms = textindex.analyse_queries(requests, ["request_id"])
-    return textindex.match(index.postings, query_terms, ["request_id"])
+    terms = textindex.analyse_queries(requests, ["request_id"])
+    return textindex.match(textindex.query_postings(docs, terms), terms, ["request_id"])
 
 
 def tag_text_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(cohort, review_id) for every cohort a document falls into."""
-    return _cohort_tags(spark, tables_dir, _index(spark, tables_dir, materialize=False))
+    return _cohort_tags(spark, tables_dir, _index(spark, tables_dir, materialize=False).docs)
 
 
 def text_cohort_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort: document count, rating statistics and its ten largest secondary categories."""
-    index = _index(spark, tables_dir)
-    return facets.cohort_facets(_cohort_tags(spark, tables_dir, index, True), index.docs)
+    docs = _index(spark, tables_dir, materialize=False).docs
+    tags = session.materialize(_cohort_tags(spark, tables_dir, docs), "cohort-tags")
+    return facets.cohort_facets(tags, docs)
 
 
 def cohort_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per (cohort, rating)."""
-    index = _index(spark, tables_dir)
-    return facets.cohort_rating_distribution(_cohort_tags(spark, tables_dir, index), index.docs)
+    docs = _index(spark, tables_dir, materialize=False).docs
+    return facets.cohort_rating_distribution(_cohort_tags(spark, tables_dir, docs), docs)
 
 
 def bm25_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best BM25 matches for 'sensitive skin irritation' with display fields."""
-    index = _index(spark, tables_dir)
-    return textindex.search(index.docs, index.postings, index.lengths, STANDARD_QUERY, 10)
+    index = _index(spark, tables_dir, materialize=False)
+    query = spark.createDataFrame([(STANDARD_QUERY,)], "query_text string")
+    hits = textindex.query_postings(index.docs, textindex.analyse_queries(query, []))
+    return textindex.search(index.docs, hits, index.lengths, STANDARD_QUERY, 10)
 
 
 def batch_bm25_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(request_id, rank, review_id, score) for every search request."""
-    index = _index(spark, tables_dir)
+    index = _index(spark, tables_dir, materialize=False)
     requests = inputs.requests(spark, tables_dir, "search")
-    return textindex.batch_search(index.postings, index.lengths, requests)
+    terms = textindex.analyse_queries(requests.select("query_text").distinct(), ["query_text"])
+    hits = session.materialize(textindex.query_postings(index.docs, terms), "query-postings")
+    return textindex.batch_search(hits, index.lengths, requests)
 
 
 def significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +149,7 @@ def cohort_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most over-represented terms of each text cohort."""
     index = _index(spark, tables_dir)
     terms = index.terms
-    tags = _cohort_tags(spark, tables_dir, index, materialize=True)
+    tags = session.materialize(_cohort_tags(spark, tables_dir, index.docs), "cohort-tags")
     buckets = tags.withColumnRenamed("cohort", "bucket")
     top = textindex.significant_terms(index.docs, terms, index.postings, buckets)
     return top.withColumnRenamed("bucket", "cohort")

@@ -16,6 +16,7 @@ from lumireview.operators import documents, validation
 from lumireview.operators.cleaning import REVIEW_COLUMNS, cleaned_review_rows
 
 REVIEW_KEY = ["source_file", "source_row_number"]
+ARRIVED = "file_modified_at"
 
 
 def _batch_path(store_dir: str, batch_id: int) -> str:
@@ -30,24 +31,35 @@ def _file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fi
     )
 
 
+def write_review_batch(batch: DataFrame, store_dir: str, batch_id: int) -> None:
+    """Clean one micro-batch and write its latest version of each record to the store."""
+    cleaned = cleaned_review_rows(batch, keep=(ARRIVED,))
+    latest = cleaned.groupBy(*REVIEW_KEY).agg(
+        F.max_by(F.struct(ARRIVED, *REVIEW_COLUMNS), ARRIVED).alias("_row")
+    )
+    latest.select(*REVIEW_KEY, "_row.*").write.mode("overwrite").parquet(
+        _batch_path(store_dir, batch_id)
+    )
+
+
 def start_review_ingest(
     spark: SparkSession,
     landing_dir: str,
     store_dir: str,
     checkpoint_dir: str,
     schema: T.StructType,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Clean arriving review files and add them to the cleaned store, one version per batch.
 
     Each micro-batch is cleaned as the batch table is (same drops and types), reduced to one row
-    per (source_file, source_row_number) and written to its own batch folder.
+    per (source_file, source_row_number) and written to its own batch folder. Of a record that
+    was delivered more than once, the latest file's version counts, whichever batches they fell in.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cleaned_review_rows(batch).dropDuplicates(REVIEW_KEY)
-        cleaned.write.mode("overwrite").parquet(_batch_path(store_dir, batch_id))
+        write_review_batch(batch, store_dir, batch_id)
 
     writer = (
         _file_stream(spark, landing_dir, schema, files_per_trigger)
@@ -74,11 +86,12 @@ def _versions(spark: SparkSession, store_dir: str, snapshot_dir: str | None) ->
 
 
 def _latest_reviews(versions: DataFrame) -> DataFrame:
-    payload = list(REVIEW_COLUMNS)
     latest = versions.groupBy(*REVIEW_KEY).agg(
-        F.max_by(F.struct("batch_id", *payload), F.col("batch_id")).alias("_row")
+        F.max_by(
+            F.struct("batch_id", ARRIVED, *REVIEW_COLUMNS), F.struct(ARRIVED, "batch_id")
+        ).alias("_row")
     )
-    return latest.select(*REVIEW_KEY, "_row.batch_id", *[F.col(f"_row.{c}").alias(c) for c in payload])
+    return latest.select(*REVIEW_KEY, "_row.*")
 
 
 def current_reviews(spark: SparkSession, store_dir: str, snapshot_dir: str | None = None) -> DataFrame:
@@ -87,7 +100,7 @@ def current_reviews(spark: SparkSession, store_dir: str, snapshot_dir: str | Non
     With ``snapshot_dir``, reading starts from the newest compacted snapshot, so its cost
     follows the table size plus recent batches rather than the whole history of versions.
     """
-    return _latest_reviews(_versions(spark, store_dir, snapshot_dir)).drop("batch_id")
+    return _latest_reviews(_versions(spark, store_dir, snapshot_dir)).drop("batch_id", ARRIVED)
 
 
 def compact_reviews(spark: SparkSession, store_dir: str, snapshot_dir: str) -> int:
@@ -106,35 +119,28 @@ def compact_reviews(spark: SparkSession, store_dir: str, snapshot_dir: str) -> i
 def start_skin_type_counts(
     spark: SparkSession,
     landing_dir: str,
+    store_dir: str,
     output_dir: str,
     checkpoint_dir: str,
     schema: T.StructType,
-    redelivery_window: str = "30 days",
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep review counts per skin type current as review files arrive.
 
-    A record delivered again within ``redelivery_window`` of its file's arrival time counts
-    once; the deduplication state older than that is dropped, so state stays bounded. Every
-    batch replaces the output folder with the complete, small count table.
+    Every batch is merged into the review store, and the small count table is replaced by the
+    counts of the merged store. So files may arrive in any order, and a record counts once however
+    late it is delivered again.
     """
-    stream = _file_stream(spark, landing_dir, schema, files_per_trigger).withColumn(
-        "_arrived", F.col("file_modified_at").cast("timestamp")
-    )
-    kept = (
-        cleaned_review_rows(stream, keep=("_arrived",))
-        .withWatermark("_arrived", redelivery_window)
-        .dropDuplicatesWithinWatermark(REVIEW_KEY)
-    )
-    counts = kept.groupBy("skin_type").agg(F.count(F.lit(1)).alias("review_count"))
 
-    def replace_output(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        write_review_batch(batch, store_dir, batch_id)
+        counts = current_reviews(spark, store_dir).groupBy("skin_type")
+        counts.agg(F.count(F.lit(1)).alias("review_count")).write.mode("overwrite").parquet(output_dir)
 
     writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(replace_output)
+        _file_stream(spark, landing_dir, schema, files_per_trigger)
+        .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -148,7 +154,7 @@ def start_document_upsert(
     audit_dir: str,
     checkpoint_dir: str,
     schema: T.StructType,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Apply arriving bulk chunks to the document store, auditing each chunk.

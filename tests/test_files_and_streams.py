@@ -113,12 +113,19 @@ def test_document_upsert_stream_equals_batch(spark, scratch_dir):
     assert streamed.exceptAll(batch).count() == 0
 
 
-def test_skin_type_counts_stream(spark, scratch_dir):
+def test_skin_type_counts_in_any_order(spark, scratch_dir):
+    """Files land newest first, one of them again 60 days later; each record counts once."""
     raw = spark.read.parquet(str(data_root() / "odd" / "review_records.parquet"))
-    raw.repartition("source_file").write.partitionBy("source_file").parquet(f"{scratch_dir}/landing")
-    ingest.start_skin_type_counts(
-        spark, f"{scratch_dir}/landing", f"{scratch_dir}/counts", f"{scratch_dir}/ckpt", raw.schema
-    ).awaitTermination()
+    files = raw.groupBy("source_file").agg(F.max("file_modified_at").alias("at")).orderBy(F.desc("at"))
+    names = [r.source_file for r in files.collect()]
+    landed = [raw.where(F.col("source_file") == name) for name in names]
+    late = F.col("file_modified_at") + F.expr("interval 60 days")
+    for rows in [*landed, landed[-1].withColumn("file_modified_at", late)]:
+        rows.write.mode("append").parquet(f"{scratch_dir}/landing")
+        ingest.start_skin_type_counts(
+            spark, f"{scratch_dir}/landing", f"{scratch_dir}/store", f"{scratch_dir}/counts",
+            f"{scratch_dir}/ckpt", raw.schema,
+        ).awaitTermination()
     got = {r.skin_type: r.review_count for r in spark.read.parquet(f"{scratch_dir}/counts").collect()}
     expected = {
         r.skin_type: r["count"]
