@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     Jobs that cut lineage or keep state write below this folder. It is read from the session
-    (``spark.checkpoint.dir`` or the SparkContext's checkpoint directory) and never invented
-    here, because a machine-local folder would be lost with its executor.
+    (``spark.checkpoint.dir`` or the SparkContext's checkpoint directory). Only a session that runs
+    on a single machine gets a temporary folder where none is set; on a cluster that would be
+    lost with its executor, so there it is an error.
     """
     ctx_dir = _context_checkpoint_dir(spark)
     if ctx_dir:
@@ -20,6 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.conf.get("spark.master", "")):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
@@ -33,11 +39,6 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    return bool(_context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None))
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -51,9 +52,6 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     not send Spark back to the raw input.
     """
     spark = df.sparkSession
-    if not has_shared_dir(spark):
-        # Without shared storage the plan stays lazy: slower, but never on a local folder.
-        return df
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
