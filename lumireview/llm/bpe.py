@@ -39,6 +39,8 @@ CUT_CHARS = 1 << 20
 CACHED_PRETOKENS = 250_000
 CACHED_PAIRS = 1_000_000
 DECODE_TOKENS = 1 << 20
+#: Rows whose results a task holds before it hands them back.
+RESULT_ROWS = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -201,9 +203,9 @@ class Encoder(dict):
         return b"".join(out)
 
 
-def unpack(packed: bytes | None, vocabulary: Vocabulary) -> str:
+def unpack(packed: bytes | None, offsets: tuple[np.ndarray, np.ndarray, np.ndarray]) -> str:
     """The text of packed token ids; bytes that aren't UTF-8 become U+FFFD."""
-    table, starts, lengths = vocabulary.offsets
+    table, starts, lengths = offsets
     ids = np.frombuffer(packed or b"", "<u4")
     out = []
     for first in range(0, len(ids), DECODE_TOKENS):
@@ -214,6 +216,13 @@ def unpack(packed: bytes | None, vocabulary: Vocabulary) -> str:
     return b"".join(out).decode("utf-8", "replace")
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in smaller batches, so that a task never holds many results at once."""
+    for batch in batches:
+        for first in range(0, len(batch), RESULT_ROWS):
+            yield batch.iloc[first : first + RESULT_ROWS]
+
+
 def encode(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens`` (long) and ``ids`` (binary, little-endian unsigned 32-bit) to each row."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
@@ -221,7 +230,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> Dat
     @F.pandas_udf("n_tokens long, ids binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = shared.value.encoder
-        for texts in batches:
+        for texts in _parts(batches):
             packed = [encoder.pack(text) for text in texts]
             yield pd.DataFrame({"n_tokens": [len(p) // 4 for p in packed], "ids": packed})
 
@@ -230,11 +239,11 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> Dat
 
 def decode(df: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
     """Add the text of each row's packed token ids as ``decoded``; null ids give an empty text."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary.offsets)
 
     @F.pandas_udf("decoded string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for packed in batches:
+        for packed in _parts(batches):
             yield pd.DataFrame({"decoded": [unpack(p, shared.value) for p in packed]})
 
     return with_fields(df, decoded(quoted(ids_col)), ["decoded"])

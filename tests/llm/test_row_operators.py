@@ -133,7 +133,7 @@ def test_bpe_equals_tokenizers(vocabulary):
         packed = vocabulary.encoder.pack(text)
         ids = other.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(packed, "<u4").tolist() == ids
-        assert bpe.unpack(packed, vocabulary) == other.decode(ids, skip_special_tokens=False)
+        assert bpe.unpack(packed, vocabulary.offsets) == other.decode(ids, skip_special_tokens=False)
 
 
 def test_trie_counts_equal_a_unigram_tokeniser(pieces):
