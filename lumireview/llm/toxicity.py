@@ -314,7 +314,9 @@ def train(
     share = {label: min(1.0, sample * SAMPLE_SHARE[label] / n) for label, n in sizes.items()}
     wanted = [F.lit(x) for pair in share.items() for x in pair]
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = rows.where(place < F.create_map(*wanted)[F.col("label")]).distinct()
+    # The first bound needs no label, so Spark applies it to the texts before they meet their labels.
+    chosen = rows.where(place < max(share.values()))
+    chosen = chosen.where(place < F.create_map(*wanted)[F.col("label")]).distinct()
     chosen = chosen.orderBy(F.xxhash64("text"), "label").collect()
     labels = np.array([r["label"] for r in chosen])
     weights = np.array([1 / share[label] for label in labels])
