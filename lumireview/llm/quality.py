@@ -154,7 +154,9 @@ def train(
     wanted = {label: min(1.0, sample / 2 / count) for label, count in sizes.items()}
     share = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])[F.col("label")]
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = rows.where(place < share).distinct().orderBy(F.xxhash64("text"), "label").collect()
+    # The first bound needs no label, so Spark applies it to the texts before they meet their labels.
+    chosen = rows.where(place < max(wanted.values())).where(place < share).distinct()
+    chosen = chosen.orderBy(F.xxhash64("text"), "label").collect()
     labels = np.array([r["label"] for r in chosen])
     votes = np.array([1 / wanted[label] for label in labels])
     return LabelledVectors.fit([r["text"] for r in chosen], labels, votes, size, neighbours)
