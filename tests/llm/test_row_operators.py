@@ -110,6 +110,20 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     assert means[1] > means[0] + 0.2
 
 
+def test_likelihood_charges_rare_words_for_themselves(spark):
+    random = np.random.default_rng(2)
+
+    def made_up(letters: str, count: int) -> str:  # invented words, most of them unique
+        return " ".join("".join(random.choice(list(letters), 7)) for _ in range(count))
+
+    texts = [f"{sentence(i)} {made_up('aeionrst', 40)}" for i in range(400)]
+    model = pseudo_likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    unseen = [("known", sentence(900)), ("rare", made_up("aeionrst", 40)), ("noise", made_up("qxzjkvw", 40))]
+    scored = pseudo_likelihood.score_texts(spark.createDataFrame(unseen, "want string, text string"), *model)
+    means = {r["want"]: r["mean_log_likelihood"] for r in scored.collect()}
+    assert means["known"] > means["rare"] + 1 > means["noise"] + 2
+
+
 def test_models_without_labelled_rows(spark):
     none = spark.createDataFrame([("a b", None)], "text string, label int")
     documents = odd_documents(spark)
