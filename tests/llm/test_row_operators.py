@@ -110,6 +110,16 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     assert means[1] > means[0] + 0.2
 
 
+def test_likelihood_learns_from_many_small_partitions(spark):
+    cycle = ["one", "two", "three", "four", "five", "six"] * 15
+    corpus = spark.range(0, 600, 1, 60).select(F.lit(" ".join(cycle)).alias("text"))
+    mixed = " ".join(np.random.default_rng(1).permutation(cycle))
+    texts = spark.createDataFrame([(1, " ".join(cycle)), (0, mixed)], "want int, text string")
+    scored = pseudo_likelihood.score_texts(texts, *pseudo_likelihood.train(corpus))
+    means = {r["want"]: r["mean_log_likelihood"] for r in scored.collect()}
+    assert means[1] > means[0] + 1
+
+
 def test_likelihood_charges_rare_words_for_themselves(spark):
     random = np.random.default_rng(2)
 
