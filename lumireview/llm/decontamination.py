@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,11 +25,12 @@ from pyspark.sql import functions as F
 from lumireview.llm.columns import quoted
 from lumireview.llm.words import mix, word_hashes
 
-#: The seeds: words under a 1 are hashed, those under a 0 may differ.
-MASKS = ("11101101", "110010110011", "1011100010101", "111010010111")
+#: The seeds: words under a 1 are hashed, those under a 0 may differ. Whichever fifth of the words is
+#: exchanged in an item of 13 to 20 words, one of the seeds still hits.
+MASKS = ("11101101", "110010110011", "1011100010101", "111010010111", "111101")
 #: Items of fewer words are too short to recognise.
 MIN_WORDS = 5
-#: An overlap counts from so many agreeing words, or all words of a shorter item.
+#: An overlap counts from so many agreeing words, or if four fifths of the item's words agree.
 OVERLAP_WORDS = 12
 #: Within an overlap, a differing word weighs as much as so many agreeing ones.
 DIFFERENCE = 2
@@ -36,11 +38,27 @@ DIFFERENCE = 2
 BLOCK_CHARS = 8_000_000
 
 
+def words_needed(size: int) -> int:
+    """Four fifths of an item's words, rounded up."""
+    return -(-4 * size // 5)
+
+
+def short_masks(size: int) -> set[tuple[int, ...]]:
+    """Seeds that find an item of few words, whichever fifth of them is exchanged.
+
+    The item is cut into two more parts than words may differ, so two parts always agree.
+    """
+    parts = np.array_split(np.arange(size), size - words_needed(size) + 2)
+    pairs = (np.concatenate(pair) for pair in combinations(parts, 2))
+    return {tuple((pair - pair[0]).tolist()) for pair in pairs}
+
+
 def overlap(item: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
     """The best overlap when ``item`` is laid over ``words`` from place ``shift`` on.
 
     Returns the number of agreeing words and the first and last place of the overlap, which is
-    the stretch with the highest sum of +1 for agreeing and ``-DIFFERENCE`` for differing words.
+    the stretch with the highest sum of +1 for agreeing and ``-DIFFERENCE`` for differing words. If
+    that is short but enough of the whole item agrees, the overlap is all of that.
     """
     first, last = max(0, -shift), min(len(item), len(words) - shift)
     same = item[first:last] == words[first + shift : last + shift]
@@ -48,6 +66,8 @@ def overlap(item: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int,
     end = int((sums - np.minimum.accumulate(sums)).argmax())
     start = int(sums[: end + 1].argmin())
     begin = first + shift
+    if same[start:end].sum() < OVERLAP_WORDS and same.sum() >= words_needed(len(item)):
+        start, end = int(same.argmax()), len(same) - int(same[::-1].argmax())
     return int(same[start:end].sum()), begin + start, begin + end - 1
 
 
@@ -60,14 +80,17 @@ class Seeds:
         self.items = np.split(words, ends[:-1])
         spaced = [np.flatnonzero(np.frombuffer(m.encode(), np.uint8) == ord("1")) for m in MASKS]
         longest = max(map(len, MASKS))
-        short = sorted({len(w) for w in self.items if MIN_WORDS <= len(w) < longest})
-        self.masks = spaced + [np.arange(n) for n in short]  # short items are hashed whole
+        sizes = {len(w) for w in self.items if MIN_WORDS <= len(w) < longest}
+        short = {size: short_masks(size) for size in sizes}
+        more = sorted(set().union(*short.values()))
+        self.masks = spaced + [np.array(mask) for mask in more]
         hashes, owners, places = [np.empty(0, np.uint64)], [], []
         for number, words in enumerate(self.items):
             if len(words) < MIN_WORDS:
                 continue
-            for kind, mask in enumerate(self.masks):
-                if kind < len(MASKS) or len(mask) == len(words):
+            own = short.get(len(words), ())
+            for kind in range(len(self.masks)):
+                if kind < len(MASKS) or more[kind - len(MASKS)] in own:
                     hashes.append(self.hashes(words, kind))
                     owners.append(np.full(len(hashes[-1]), number))
                     places.append(np.arange(len(hashes[-1])))
@@ -125,7 +148,7 @@ class Seeds:
         for text, item, shift in shifts.tolist():
             own = words[starts[text] : ends[text]]
             found = overlap(self.items[item], own, shift - int(starts[text]))
-            if found[0] >= min(OVERLAP_WORDS, len(self.items[item])):
+            if found[0] >= min(OVERLAP_WORDS, words_needed(len(self.items[item]))):
                 best[text, item] = max(best.get((text, item), found), found)
         for (text, item), found in best.items():
             yield text, item, *found

@@ -1,12 +1,13 @@
 """Operators that compare rows with each other, against brute force on small tables."""
 
+import itertools
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumireview.llm.decontamination import find_overlaps, remove_contaminated
+from lumireview.llm.decontamination import Seeds, find_overlaps, remove_contaminated
 from lumireview.llm.line_runs import remove_repeated_runs
 from lumireview.llm.near_duplicates import choose_bands, near_duplicate_classes, one_per_class
 from lumireview.llm.vector_search import top_k
@@ -129,6 +130,23 @@ def test_benchmark_passages(spark):
     assert find_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("size", range(5, 21))
+def test_short_items_are_found_with_a_fifth_exchanged(size):
+    item = [f"w{i}" for i in range(size)]
+    seeds = Seeds([0], [" ".join(item)])
+
+    def found(count: int) -> list[bool]:
+        places = list(itertools.combinations(range(size), count))
+        places = random.Random(size).sample(places, min(len(places), 300))
+        texts = [" ".join(["x", *("y" if i in p else w for i, w in enumerate(item)), "z"]) for p in places]
+        hits = {text for text, *_ in seeds.overlaps(texts)}
+        return [i in hits for i in range(len(texts))]
+
+    assert all(found(size // 5))
+    if size < 15:
+        assert not any(found(size // 5 + 1))
+
+
 def test_top_k_equals_brute_force(spark):
     values = np.random.default_rng(2).integers(-6, 7, (300, 40))
     values[50:60] = values[50]  # ties
