@@ -170,24 +170,32 @@ def find_overlaps(
     ``MIN_WORDS`` words, match nothing. Repeated rows are each reported, rows without an id under
     a null id.
     """
-    spark = docs.sparkSession
     documents = docs.select(quoted(id_col).alias("doc_id"), quoted(text_col).alias("text"))
-    benchmark = items.select(
-        quoted(item_id_col).alias("item_id"), quoted(item_text_col).alias("text")
-    ).where("text is not null")
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = (
-        f"doc_id {doc_type}, item_id {item_type}, words int, first_word long, last_word long"
+    texts = items.select(quoted(item_text_col).alias("text")).where("text is not null")
+    named = items.select(
+        quoted(item_id_col).alias("item_id"), F.sha2(quoted(item_text_col), 256).alias("item")
     )
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    found = text_overlaps(documents, texts).join(named, "item")
+    return found.select("doc_id", "item_id", "words", "first_word", "last_word")
+
+
+def text_overlaps(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Overlaps of documents (``doc_id``, ``text``) with benchmark texts (``text``).
+
+    Each distinct benchmark text is searched once and named by its SHA-256 in ``item``.
+    """
+    spark = documents.sparkSession
+    distinct = texts.distinct()
+    doc_type = documents.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {doc_type}, item string, words int, first_word long, last_word long"
+    chars = distinct.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
 
     def join_block(block: int) -> DataFrame:
         mine = F.pmod(F.xxhash64("text"), F.lit(blocks)) == block
-        rows = benchmark.where(mine).collect()
+        rows = distinct.where(mine).select(F.sha2("text", 256).alias("item"), "text").collect()
         shared = spark.sparkContext.broadcast(
-            Seeds([r["item_id"] for r in rows], [r["text"] for r in rows])
+            Seeds([r["item"] for r in rows], [r["text"] for r in rows])
         )
 
         def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,7 +206,7 @@ def find_overlaps(
                     (ids[text], seeds.item_ids[item], *rest)
                     for text, item, *rest in seeds.overlaps(batch["text"].tolist())
                 ]
-                names = ["doc_id", "item_id", "words", "first_word", "last_word"]
+                names = ["doc_id", "item", "words", "first_word", "last_word"]
                 yield pd.DataFrame(found, columns=names)
 
         return documents.where("text is not null").mapInPandas(joined, schema)

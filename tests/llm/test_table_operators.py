@@ -130,6 +130,23 @@ def test_benchmark_passages(spark):
     assert find_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_repeated_benchmark_texts_are_searched_once(spark, monkeypatch):
+    sizes = []
+    build = Seeds.__init__
+
+    def counted(self, item_ids: list, texts: list[str]) -> None:
+        sizes.append(len(texts))
+        build(self, item_ids, texts)
+
+    text = sentence(1, words=30)
+    monkeypatch.setattr(Seeds, "__init__", counted)
+    items = spark.createDataFrame([(i, text) for i in range(50)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, text), (2, sentence(2))], "doc_id long, text string")
+    found = [(r["doc_id"], r["item_id"]) for r in find_overlaps(docs, items).collect()]
+    assert sorted(found) == [(1, i) for i in range(50)]
+    assert sizes == [1]
+
+
 @pytest.mark.parametrize("size", range(5, 21))
 def test_short_items_are_found_with_a_fifth_exchanged(size):
     item = [f"w{i}" for i in range(size)]
