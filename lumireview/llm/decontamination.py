@@ -217,7 +217,10 @@ def text_overlaps(documents: DataFrame, texts: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents without any benchmark passage, with all their columns.
 
-    Documents without an id can't be named in the list of overlaps and stay.
+    Documents are told apart by id and text, so missing and repeated ids do no harm.
     """
-    leaked = find_overlaps(docs, items, id_col).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaked, id_col, "left_anti")
+    key = F.sha2(F.to_json(F.struct(quoted(id_col).alias("id"), F.col("text").alias("text"))), 256)
+    documents = docs.select(key.alias("doc_id"), "text")
+    texts = items.select("text").where("text is not null")
+    leaked = text_overlaps(documents, texts).select(F.col("doc_id").alias("leaked_key")).distinct()
+    return docs.join(leaked, key == leaked["leaked_key"], "left_anti")

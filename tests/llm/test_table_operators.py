@@ -147,6 +147,15 @@ def test_repeated_benchmark_texts_are_searched_once(spark, monkeypatch):
     assert sizes == [1]
 
 
+def test_contaminated_documents_go_whatever_their_ids(spark):
+    leak, clean = sentence(1, words=30), sentence(2, words=30)
+    rows = [(None, leak), (None, clean), (1, leak), (1, clean), (1, None), (2, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    kept = {tuple(r) for r in remove_contaminated(docs, items).collect()}
+    assert kept == {(None, clean), (1, clean), (1, None)}
+
+
 @pytest.mark.parametrize("size", range(5, 21))
 def test_short_items_are_found_with_a_fifth_exchanged(size):
     item = [f"w{i}" for i in range(size)]
