@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +12,18 @@ from lumireview.llm import (
     bpe,
     decontamination,
     language,
+    pieces,
     pseudo_likelihood,
     quality,
     toxicity,
 )
+from lumireview.llm.divergence import source_divergence
 from lumireview.llm.line_runs import remove_repeated_runs
 from lumireview.llm.near_duplicates import near_duplicate_classes
 from lumireview.llm.token_counts import count_tokens, piece_scores
+from lumireview.llm.vector_codes import compress
 from lumireview.llm.vector_search import top_k
+from lumireview.session import materialize
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -127,3 +132,35 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     scored = pseudo_likelihood.score_texts(documents, *pseudo_likelihood.train(documents))
     return scored.select("doc_id", "n_words", "log_likelihood", "mean_log_likelihood")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece token count of every document, with digests of its ids and of the decoded text."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = pieces.PieceVocabulary(path)
+    decoded = pieces.decode(pieces.encode(documents, vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short code of every embedding, with its error, that of all with its label, and the codebooks' digest."""
+    embeddings = read(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = compress(embeddings)
+    coded = materialize(coded.select("vec_id", "label", "code", "error"), "embedding-codes")
+    of_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    same = coded["label"].eqNullSafe(of_label["label"])
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(of_label, same).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's wording departs from other sources and from the whole of its language."""
+    return source_divergence(read(spark, tables_dir, "documents"))
