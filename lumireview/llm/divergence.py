@@ -28,8 +28,9 @@ from lumireview.session import materialize
 TERM_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else SPACE for b in range(256))
 #: Bytes of text that stream through the transducer side by side.
 TEXT_BYTES = 1 << 20
-#: A transducer holds about so many bytes of terms; larger vocabularies are cut into several.
-BLOCK_BYTES = 16_000_000
+#: A transducer holds about so many bytes of terms; larger vocabularies are cut into several, each with
+#: its own pass over the texts.
+BLOCK_BYTES = 8_000_000
 #: Up to 2 ** ``SLICE_BITS`` terms and so many sources on each side are compared in one group.
 SLICE_BITS = 12
 TILE_SOURCES = 128
@@ -44,10 +45,10 @@ def _clean(text: str) -> bytes:
 
 
 def kept_terms(documents: DataFrame, min_documents: int) -> DataFrame:
-    """Terms in at least ``min_documents`` documents of a language: lang, term, ordinal.
+    """Terms in at least ``min_documents`` documents of a language: lang, term, ordinal, block.
 
-    Ordinals follow the order of the (lang, term) pairs. Their upper bits number the blocks that these
-    are cut into, the lower 33 bits the terms of a block.
+    Ordinals number the (lang, term) pairs in their order, from 0. Blocks are stretches of about
+    ``BLOCK_BYTES`` or less, however many partitions the terms were sorted in.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,19 +62,39 @@ def kept_terms(documents: DataFrame, min_documents: int) -> DataFrame:
                 words = [term.decode() for term in terms]
                 yield pd.DataFrame({"lang": lang, "term": words, "n": list(terms.values())})
 
-    common = materialize(
+    common = (
         documents.select("lang", "text")
         .mapInPandas(counted, "lang string, term string, n long")
         .groupBy("lang", "term")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_documents),
-        "common-terms",
+        .where(F.col("n") >= min_documents)
+    )
+    in_order = common.repartitionByRange("lang", "term").sortWithinPartitions("lang", "term")
+    place = F.monotonically_increasing_id()  # the partition, then the place in it
+    in_order = materialize(in_order.select("lang", "term", place.alias("place")), "sorted-terms")
+
+    in_order = in_order.withColumns(
+        {
+            "partition": F.shiftright("place", 33),
+            "length": F.octet_length("lang") + F.octet_length("term"),
+        }
+    )
+    before = (Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("partition").rowsBetween(*before)
+    sizes = in_order.groupBy("partition").agg(F.count("*").alias("n"), F.sum("length").alias("length"))
+    starts = sizes.select(  # one row for each partition
+        "partition",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
+        F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("start_length"),
+    )
+    within = Window.partitionBy("partition").orderBy("place").rowsBetween(*before)
+    length = F.col("start_length") + F.coalesce(F.sum("length").over(within), F.lit(0))
+    numbered = in_order.join(starts, "partition").select(
+        "lang",
+        "term",
+        (F.col("start") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("ordinal"),
+        F.floor(length / BLOCK_BYTES).alias("block"),
     )
-    size = common.agg(F.sum(F.octet_length("lang") + F.octet_length("term"))).first()[0] or 0
-    order = F.monotonically_increasing_id()  # the partition, then the place in it
-    sorted_terms = common.repartitionByRange(size // BLOCK_BYTES + 1, "lang", "term")
-    sorted_terms = sorted_terms.sortWithinPartitions("lang", "term")
-    numbered = sorted_terms.select("lang", "term", order.alias("ordinal"))
     return materialize(numbered, "kept-terms")
 
 
@@ -90,7 +111,7 @@ def _transducers(terms: DataFrame) -> Iterator[tuple[int, Transducer]]:
         return pd.DataFrame({"first": [block["ordinal"].iloc[0]], "packed": [pickle.dumps(Transducer(words))]})
 
     packed = materialize(
-        terms.groupBy(F.shiftright("ordinal", 33)).applyInPandas(built, "first long, packed binary"),
+        terms.groupBy("block").applyInPandas(built, "first long, packed binary"),
         "term-transducers",
     )
     for row in packed.select("first").orderBy("first").collect():  # one number for each block

@@ -47,7 +47,8 @@ def plain_divergence(rows, min_documents, top_terms):
 @pytest.mark.parametrize("small", [False, True])
 def test_equals_plain_counts(spark, monkeypatch, small):
     if small:  # several transducers, slices and tiles
-        monkeypatch.setattr(divergence, "BLOCK_BYTES", 300)
+        monkeypatch.setattr(divergence, "BLOCK_BYTES", 1500)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         monkeypatch.setattr(divergence, "SLICE_BITS", 3)
         monkeypatch.setattr(divergence, "TILE_SOURCES", 2)
         monkeypatch.setattr(divergence, "TEXT_BYTES", 500)
@@ -56,6 +57,7 @@ def test_equals_plain_counts(spark, monkeypatch, small):
     rows += [("the THE", "x\0a", "s1"), ("", "xc", "a"), (None, "xc", "b"), (sentence(1, words=30_000), "xa", None)]
     documents = spark.createDataFrame(rows, "text string, lang string, source string").repartition(3)
     result = source_divergence(documents, 5, 10).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(result) == len(set(result))
     assert {tuple(row) for row in result} == plain_divergence(rows, 5, 10)
 
