@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lumireview import session
 from lumireview.operators import cleaning
 from lumireview.plans import inputs
 from lumireview.plans.duckdb_sql import (
@@ -12,6 +16,11 @@ from lumireview.plans.duckdb_sql import (
     san,
     with_ctes,
 )
+from lumireview.sources.csv_files import read_catalogue_csv, read_review_csvs, review_records
+from lumireview.sources.delimited import read_tsv, write_tsv
+from lumireview.sources.tables import read_table, write_table
+
+log = logging.getLogger(__name__)
 
 
 def stage_review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,17 +69,35 @@ def stage_review_files(spark: SparkSession, csv_paths: str | list[str], output_d
 
     Replaces what ``output_dir`` held and returns the number of records written.
     """
-    from lumireview.sources.csv_files import read_review_csvs
-    from lumireview.sources.delimited import write_tsv
-
-    write_tsv(cleaning.stage_review_records(read_review_csvs(spark, csv_paths)), output_dir)
-    return spark.read.text(output_dir).count()
+    return write_tsv(cleaning.stage_review_records(read_review_csvs(spark, csv_paths)), output_dir)
 
 
 def stage_catalogue_file(spark: SparkSession, csv_path: str, output_dir: str) -> int:
     """Stage the product CSV file the same way; returns the number of records written."""
-    from lumireview.sources.csv_files import read_catalogue_csv
-    from lumireview.sources.delimited import write_tsv
+    return write_tsv(cleaning.stage_catalogue_records(read_catalogue_csv(spark, csv_path)), output_dir)
+
+
+def read_review_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of all raw review CSV files, columns matched by header name, cells kept exactly."""
+    return review_records(read_table(spark, tables_dir, "review_csv_files"))
 
-    write_tsv(cleaning.stage_catalogue_records(read_catalogue_csv(spark, csv_path)), output_dir)
-    return spark.read.text(output_dir).count()
+
+def clean_staged_reviews(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The cleaned review table from staging text; records are numbered in their files' order."""
+    staged = read_tsv(spark, staging_dir, list(cleaning.REVIEW_STAGING_COLUMNS))
+    number = F.col("source_row_number").cast("long")  # text would put record 10 before record 9
+    return cleaning.clean_reviews(staged.withColumn("source_row_number", number))
+
+
+def load_review_csv_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take raw review CSV files to the cleaned review table, by way of staging text.
+
+    ``output_dir`` (by default a new folder under the shared one) gets ``staged_reviews`` and
+    ``cleaned_reviews``; what these held is replaced. The log reports the number of staged records.
+    """
+    folder = output_dir or session.new_work_dir(spark, "review-files")
+    records = cleaning.stage_review_records(read_review_csv_files(spark, tables_dir))
+    written = write_tsv(records, f"{folder}/staged_reviews")
+    cleaned = write_table(clean_staged_reviews(spark, f"{folder}/staged_reviews"), f"{folder}/cleaned_reviews")
+    log.info("%d records staged in %s", written, folder)
+    return cleaned

@@ -1,93 +1,51 @@
 """Raw CSV review and catalogue files, read by header name.
 
-Review files do not all share one header: some lack columns, some order them differently.
-Spark's CSV reader applies a single header to every file of a read, so files are grouped by
-their header line and each group is read on its own, then the groups are aligned by name.
+Review files do not all share one header: some lack columns, some order them differently. The records
+of all files come out in one layout, with the file's name and the record's number in it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumireview.operators.cleaning import CATALOGUE_COLUMNS, REVIEW_STAGING_COLUMNS
+from lumireview.sources.csv_records import parse_csv_files
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
-
-# CSV header names of the two leftover index columns.
-INDEX_HEADERS = {"_c0": "loaded_index", "Unnamed: 0": "unnamed_index"}
+#: Header names of the two leftover index columns; all others keep their own name.
+INDEX_HEADERS = {"": "loaded_index", "Unnamed: 0": "unnamed_index"}
+REVIEW_HEADERS = INDEX_HEADERS | {
+    name: name
+    for name in REVIEW_STAGING_COLUMNS
+    if name not in ("source_file", "source_row_number", *INDEX_HEADERS.values())
+}
 
 
-def header_groups(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """(header, files): the files of ``paths`` grouped by their first line.
+def whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Files with their content as bytes, one row each: file_name and content.
 
-    Only the first line of each file is read: Spark scans each file's first partition and
-    keeps the row whose byte offset is 0.
+    Names come out as they are stored, with spaces, plus and percent signs. A file can hold up to 2 GB.
     """
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.regexp_replace("value", "^﻿", "").alias("header"),
+    return spark.read.format("binaryFile").load(paths).select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"
     )
-    first = lines.where(F.col("start") == 0)
-    firsts = first.groupBy("file").agg(F.min_by("header", "_seq").alias("header"))
-    return firsts.groupBy("header").agg(F.collect_list("file").alias("files"))
 
 
-def read_review_csvs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Review records from CSV files, columns matched by header name.
+def review_records(files: DataFrame) -> DataFrame:
+    """The 21 staging fields of all records in some review files, given as (file_name, content).
 
-    Output: the 21 staging fields, with ``source_file`` the file's base name and
-    ``source_row_number`` the 1-based record number within its file. A column a file lacks is
-    NULL.
+    ``source_file`` is the file's name, ``source_row_number`` the record's number in it, from 1. A column
+    that a file lacks is ``''``.
     """
-    groups = [(r.header, r.files) for r in header_groups(spark, paths).collect()]
-    frames = []
-    for _, files in groups:
-        df = spark.read.options(**CSV_OPTIONS).csv(files)
-        for old, new in INDEX_HEADERS.items():
-            if old in df.columns:
-                df = df.withColumnRenamed(old, new)
-        blank = [c for c in df.columns if c == ""]
-        if blank:
-            df = df.withColumnRenamed(blank[0], "loaded_index")
-        frames.append(with_lineage(df))
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    cols = [
-        F.col(c) if c in merged.columns else F.lit(None).cast("string").alias(c)
-        for c in REVIEW_STAGING_COLUMNS
-    ]
-    return merged.select(*cols)
-
+    return parse_csv_files(files, REVIEW_HEADERS)
 
-def with_lineage(df: DataFrame) -> DataFrame:
-    """Add the file's base name and the 1-based record number within that file.
 
-    A multi-line CSV file is not splittable, so one task reads it and
-    ``monotonically_increasing_id`` is consecutive within the file. Subtracting the file's
-    smallest id (from a table of one row per file) numbers its records without moving them.
-    """
-    tagged = df.select(
-        "*",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    firsts = tagged.groupBy("source_file").agg(F.min("_seq").alias("_first"))
-    return (
-        tagged.join(firsts, "source_file")
-        .withColumn("source_row_number", F.col("_seq") - F.col("_first") + 1)
-        .drop("_seq", "_first")
-    )
+def read_review_csvs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Review records from CSV files, columns matched by header name."""
+    return review_records(whole_files(spark, paths))
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
     """Catalogue records from the product CSV: the 27 columns picked by name."""
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
-    cols = [
-        F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
-        for c in CATALOGUE_COLUMNS
-    ]
-    return df.select(*cols)
+    columns = {name: name for name in CATALOGUE_COLUMNS}
+    return parse_csv_files(whole_files(spark, path), columns).select(*CATALOGUE_COLUMNS)
