@@ -247,30 +247,25 @@ def batch_search(
     )
 
 
-def shingles(sequence: DataFrame, value_col: str, size: int = SHINGLE_SIZE) -> DataFrame:
-    """(review_id, start, shingle): every run of ``size`` consecutive values of a document.
+def passages(tokens: Column, size: int = SHINGLE_SIZE) -> Column:
+    """Every run of ``size`` consecutive tokens of an array, joined by spaces; NULL if it has fewer."""
+    starts = F.sequence(F.lit(1), F.size(tokens) - (size - 1))
+    runs = F.transform(starts, lambda at: F.array_join(F.slice(tokens, at, size), " "))
+    return F.when(F.size(tokens) >= size, runs)
 
-    Each row looks at most ``size`` rows ahead within its document, so a window partition is
-    one document and never a whole group of documents.
-    """
-    ahead = Window.partitionBy("review_id").orderBy("position").rowsBetween(0, size - 1)
-    runs = sequence.select(
-        "review_id",
-        F.col("position").alias("start"),
-        F.collect_list(value_col).over(ahead).alias("_run"),
-    )
-    return runs.where(F.size("_run") == size).select(
-        "review_id", "start", F.array_join("_run", " ").alias("shingle")
-    )
 
+def repeated_passages(docs: DataFrame, text_col: str = "review_text", size: int = SHINGLE_SIZE) -> DataFrame:
+    """Passages of ``size`` consecutive tokens found in at least two documents.
 
-def repeated_passages(tokens: DataFrame, size: int = SHINGLE_SIZE) -> DataFrame:
-    """Passages of ``size`` consecutive tokens found in at least two documents."""
-    occurrences = shingles(tokens, "token", size).select(
-        F.col("shingle").alias("passage"), "review_id"
-    ).distinct()
+    Runs are built and made distinct inside each document's row, so only the counting shuffles.
+    """
+    arrays = docs.select("review_id", content_tokens(text_col).alias("_toks"))
+    found = arrays.select(
+        "review_id", F.explode_outer(F.array_distinct(passages(F.col("_toks"), size))).alias("passage")
+    )
     return (
-        occurrences.groupBy("passage")
+        found.where(F.col("passage").isNotNull())
+        .groupBy("passage")
         .agg(
             F.count(F.lit(1)).alias("doc_count"),
             F.min("review_id").alias("first_review_id"),
@@ -279,15 +274,20 @@ def repeated_passages(tokens: DataFrame, size: int = SHINGLE_SIZE) -> DataFrame:
     )
 
 
-def covered_positions(terms: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE) -> DataFrame:
+def covered_positions(
+    docs: DataFrame, buckets: DataFrame, text_col: str = "review_text", size: int = SHINGLE_SIZE
+) -> DataFrame:
     """(bucket, review_id, position) of tokens inside a repeated passage of their bucket.
 
-    A run of ``size`` consecutive terms is repeated in a document when it also occurs in a
-    document of the same bucket with a smaller review_id. Only runs shared by two or more
+    A run of ``size`` consecutive tokens, not stemmed, is repeated in a document when it also occurs
+    in a document of the same bucket with a smaller review_id. Only runs shared by two or more
     documents anywhere can qualify, so those are found first and everything else is dropped
     before runs meet bucket membership.
     """
-    doc_runs = shingles(terms, "term", size)
+    arrays = docs.select("review_id", content_tokens(text_col).alias("_toks"))
+    doc_runs = arrays.select(
+        "review_id", F.posexplode_outer(passages(F.col("_toks"), size)).alias("start", "shingle")
+    ).where(F.col("shingle").isNotNull())
     shared = (
         doc_runs.groupBy("shingle")
         .agg(F.min("review_id").alias("_lo"), F.max("review_id").alias("_hi"))
@@ -308,14 +308,14 @@ def covered_positions(terms: DataFrame, buckets: DataFrame, size: int = SHINGLE_
 
 
 def covered_bucket_terms(
-    terms: DataFrame, index: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE
+    docs: DataFrame, terms: DataFrame, index: DataFrame, buckets: DataFrame, text_col: str = "review_text"
 ) -> DataFrame:
     """(bucket, review_id, term) where every occurrence of the term lies in a repeated passage.
 
     Such a term no longer counts for that bucket document. The table is small: it only holds
     documents that share a passage with an earlier document of the bucket.
     """
-    covered = covered_positions(terms, buckets, size)
+    covered = covered_positions(docs, buckets, text_col)
     counted = (
         covered.join(terms, ["review_id", "position"])
         .groupBy("bucket", "review_id", "term")
@@ -329,7 +329,7 @@ def covered_bucket_terms(
 
 
 def bucket_doc_counts(
-    terms: DataFrame, index: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE
+    docs: DataFrame, terms: DataFrame, index: DataFrame, buckets: DataFrame, text_col: str = "review_text"
 ) -> DataFrame:
     """(bucket, term, doc_count): bucket documents containing the term outside repeated passages.
 
@@ -344,7 +344,7 @@ def bucket_doc_counts(
         .agg(F.count(F.lit(1)).alias("_all"))
     )
     covered = (
-        covered_bucket_terms(terms, index, buckets, size)
+        covered_bucket_terms(docs, terms, index, buckets, text_col)
         .groupBy("bucket", "term")
         .agg(F.count(F.lit(1)).alias("_gone"))
     )
@@ -355,11 +355,11 @@ def bucket_doc_counts(
 
 
 def kept_bucket_terms(
-    terms: DataFrame, index: DataFrame, buckets: DataFrame, size: int = SHINGLE_SIZE
+    docs: DataFrame, terms: DataFrame, index: DataFrame, buckets: DataFrame, text_col: str = "review_text"
 ) -> DataFrame:
     """(bucket, review_id, term) for terms with at least one occurrence outside repeated passages."""
     doc_terms = index.select("review_id", "term").join(buckets, "review_id")
-    gone = covered_bucket_terms(terms, index, buckets, size)
+    gone = covered_bucket_terms(docs, terms, index, buckets, text_col)
     return doc_terms.join(gone, ["bucket", "review_id", "term"], "left_anti").select(
         "bucket", "review_id", "term"
     )
@@ -378,7 +378,7 @@ def significant_terms(
     fg = bucket documents containing the term (repeated passages ignored) / bucket size,
     bg = all documents containing the term / all documents, score = (fg - bg) * fg / bg.
     """
-    fg = bucket_doc_counts(terms, index, buckets)
+    fg = bucket_doc_counts(docs, terms, index, buckets)
     bucket_sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("_bucket_size"))
     candidate_terms = fg.select("term").distinct()
     bg = document_frequencies(index.join(candidate_terms, "term", "left_semi")).withColumnRenamed(

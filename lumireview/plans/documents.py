@@ -69,6 +69,11 @@ RATING_TERMS_FACET_SQL = with_ctes(
 )
 
 
+def category_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, ratings and recommendations by category and month, with a twelve-month average."""
+    return facets.monthly_trend(inputs.search_doc_rows(spark, tables_dir))
+
+
 def top_brands_facet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 brands with the most documents and their average rating."""
     return facets.top_brands(inputs.search_doc_rows(spark, tables_dir))

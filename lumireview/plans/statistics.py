@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumireview.operators import ingredients, profiling, rankings
+from lumireview.operators.effects import ingredient_effects
 from lumireview.plans import inputs
 from lumireview.plans.duckdb_sql import (
     CLEANED_REVIEWS_CTE,
@@ -257,6 +258,11 @@ def ingredient_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingredient_rating_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each skincare ingredient by itself raises or lowers ratings, in stars."""
+    return ingredient_effects(inputs.review_rows(spark, tables_dir), inputs.terms(spark, tables_dir))
+
+
 def ingredient_skin_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes per ingredient and skin type with at least 100 review mentions."""
     return ingredients.ingredient_skin_type_stats(

@@ -155,11 +155,19 @@ def cohort_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.withColumnRenamed("bucket", "cohort")
 
 
+def brand_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 terms that set each brand's documents apart from all others, repeated passages ignored."""
+    index = _index(spark, tables_dir)
+    brands = index.docs.where(F.col("brand_name").isNotNull())
+    buckets = brands.select(F.col("brand_name").alias("bucket"), "review_id")
+    terms = index.terms
+    top = textindex.significant_terms(index.docs, terms, index.postings, buckets)
+    return top.withColumnRenamed("bucket", "brand_name")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-token passages found in at least two documents."""
-    return textindex.repeated_passages(
-        _index(spark, tables_dir, materialize=False, write_docs=False).tokens
-    )
+    return textindex.repeated_passages(inputs.search_docs(spark, tables_dir))
 
 
 REPEATED_PASSAGES_SQL = with_ctes(

@@ -17,10 +17,12 @@ from tests.conftest import data_root
 TOKEN_RE = regex.compile(TOKEN_PATTERN)
 
 
+def content(value: str | None) -> list[str]:
+    return [t for t in TOKEN_RE.findall((value or "").lower()) if t not in STOP_WORDS]
+
+
 def analyse(value: str | None) -> list[str]:
-    if value is None:
-        return []
-    return [stem(t) for t in TOKEN_RE.findall(value.lower()) if t not in STOP_WORDS]
+    return [stem(t) for t in content(value)]
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -85,20 +87,21 @@ def test_match_and_cohorts_match_python(spark, corpus):
     assert tags == cohort_expected
 
 
-def significant_python(terms, buckets, n_docs, size=20, min_docs=3, run=6):
+def significant_python(tokens, buckets, n_docs, size=20, min_docs=3, run=6):
+    terms = {d: [stem(t) for t in words] for d, words in tokens.items()}
     bg = Counter(term for t in terms.values() for term in set(t))
     out = {}
     for bucket, members in buckets.items():
         first_seen = {}
         for d in sorted(members):
-            for s in range(len(terms[d]) - run + 1):
-                first_seen.setdefault(tuple(terms[d][s : s + run]), d)
+            for s in range(len(tokens[d]) - run + 1):
+                first_seen.setdefault(tuple(tokens[d][s : s + run]), d)
         fg = Counter()
         for d in members:
             t = terms[d]
             covered = set()
             for s in range(len(t) - run + 1):
-                if first_seen[tuple(t[s : s + run])] < d:
+                if first_seen[tuple(tokens[d][s : s + run])] < d:
                     covered.update(range(s, s + run))
             fg.update({t[i] for i in range(len(t)) if i not in covered})
         scored = []
@@ -113,7 +116,9 @@ def significant_python(terms, buckets, n_docs, size=20, min_docs=3, run=6):
 
 
 def test_significant_terms_match_python(spark, corpus):
-    tables, _, terms, ratings, _ = corpus
+    tables, docs, _, ratings, _ = corpus
+    rows = docs.select("review_id", "review_text", "brand_name").collect()
+    tokens = {r.review_id: content(r.review_text) for r in rows}
     buckets = {
         "low_rating_reviews": {d for d, r in ratings.items() if r is not None and r <= 2},
         "high_rating_reviews": {d for d, r in ratings.items() if r is not None and r >= 5},
@@ -122,23 +127,34 @@ def test_significant_terms_match_python(spark, corpus):
         (r.bucket, r.term): (r.doc_count, r.bg_count, round(r.score, 6))
         for r in text.significant_terms(spark, tables).collect()
     }
-    assert got == significant_python(terms, buckets, len(terms))
+    assert got == significant_python(tokens, buckets, len(tokens))
+
+    brands = defaultdict(set)
+    for r in rows:
+        if r.brand_name is not None:
+            brands[r.brand_name].add(r.review_id)
+    got = {
+        (r.brand_name, r.term): (r.doc_count, r.bg_count, round(r.score, 6))
+        for r in text.brand_significant_terms(spark, tables).collect()
+    }
+    assert got == significant_python(tokens, brands, len(tokens))
 
 
 def test_repeated_passage_suppression_on_made_up_text(spark):
     # Made-up documents: 2 copies a promotional passage already used by 1.
     promo = "glow serum gives radiant dewy finish every morning"
-    rows = [(1, f"{promo} then nothing", 1), (2, f"first words {promo}", 1), (3, "plain other words here", 1)]
+    reworded = "glows serums give radiant dewy finish every morning"  # same stems, other words
+    rows = [(1, f"{promo} then nothing", 1), (2, f"first words {promo}", 1), (3, reworded, 1)]
     docs = spark.createDataFrame(rows, "review_id bigint, review_text string, rating int")
     index = textindex.TextIndex(docs)
     buckets = facets.rating_buckets(docs, low_max=2)
-    kept = textindex.kept_bucket_terms(index.terms, index.postings, buckets).collect()
+    kept = textindex.kept_bucket_terms(docs, index.terms, index.postings, buckets).collect()
     kept_by_doc = defaultdict(set)
     for r in kept:
         kept_by_doc[r.review_id].add(r.term)
     assert kept_by_doc[2] == {stem("first"), stem("words")}
     assert kept_by_doc[1] == set(analyse(f"{promo} then nothing"))
-    assert kept_by_doc[3] == set(analyse("plain other words here"))
+    assert kept_by_doc[3] == set(analyse(reworded))
 
 
 def test_stop_words_removed_by_pattern_as_by_list(spark):
