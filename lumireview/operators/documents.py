@@ -147,10 +147,8 @@ def rejected_lines(decoded: DataFrame, keys: tuple[str, ...] = ("file_name", "li
     return decoded.where(F.col("reason").isNotNull()).select(*keys, "reason")
 
 
-BULK_PARSE_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in DOCUMENT_COLUMNS]
-    + [T.StructField("_corrupt", T.StringType())]
-)
+BULK_PARSE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in DOCUMENT_COLUMNS])
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def paired_bulk_documents(bulk: DataFrame) -> DataFrame:
@@ -167,16 +165,24 @@ def paired_bulk_documents(bulk: DataFrame) -> DataFrame:
         F.get_json_object("line", "$.index._id").alias("_id"),
     ).where(F.col("_id").isNotNull())
     paired = actions.join(bulk, ["chunk_file", "line_number"])
-    parsed = paired.withColumn(
-        "_doc",
-        F.from_json("line", BULK_PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}),
+    # The parser alone lets text after the object pass. Within an array and within another object, such
+    # a line breaks the outer value or adds an element.
+    alone = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(BULK_PARSE_SCHEMA), STRICT_JSON)
+    inside = F.from_json(
+        F.concat(F.lit('{"d":'), "line", F.lit("}")),
+        "d struct<review_id: string>, broken string",
+        STRICT_JSON | {"columnNameOfCorruptRecord": "broken"},
+    )
+    parsed = paired.withColumns({"_docs": alone, "_inside": inside})
+    parsed = parsed.withColumn("_doc", F.get("_docs", F.lit(0)))
+    is_object = F.coalesce(
+        F.col("line").rlike(r"^\s*\{")
+        & (F.size("_docs") == 1)
+        & F.col("_doc").isNotNull()
+        & F.col("_inside.d").isNotNull()
+        & F.col("_inside.broken").isNull(),
+        F.lit(False),
     )
-    # The parser alone lets text after the object and single quotes pass; within an array and
-    # within another object, such a line breaks the outer value.
-    strict = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).isNotNull() & F.try_parse_json(
-        F.concat(F.lit('{"d":'), "line", F.lit("}"))
-    ).isNotNull()
-    is_object = F.col("line").rlike(r"^\s*\{") & F.col("_doc._corrupt").isNull() & strict
     date_text = F.col("_doc.submission_time")
     fields = []
     for name in DOCUMENT_COLUMNS:

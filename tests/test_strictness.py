@@ -30,8 +30,9 @@ def pair(number: int, line: str | None = None) -> list[str]:
 
 
 def test_only_real_json_and_exact_ids(spark):
-    good = [pair(9007199254740993), pair(9007199254740992)]
-    bad = [pair(i, t) for i, t in enumerate(['{"rating":5} trailing', "{'rating':5}", '{"rating":', "[5]"])]
+    good = [pair(9007199254740993), pair(9007199254740992, '{"rating":5,"rating":4}')]
+    bad = [pair(i, t) for i, t in enumerate(['{"rating":5} trailing', "{'rating':5}", '{"rating":', "[5]", '{"rating":NaN}',
+        '{"rating":5},{"rating":4}', '{"rating":5}],[{"rating":4}', '{"rating":5},"e":{"rating":4}', "null"])]
     lines = [line for one in good + bad for line in one]
     versions = documents.paired_bulk_documents(bulk(spark, {"a": lines}))
     accepted = {r.review_id for r in versions.where("accepted").collect()}
