@@ -75,6 +75,20 @@ def chosen_catalogue_rows(products: DataFrame) -> DataFrame:
     return products.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
+def ordered_review_documents(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """As ``review_documents``, with a review's preferred catalogue row last in its partition.
+
+    The join leaves all rows of a review in one task, so sorting there is enough. Whoever loads the
+    documents in this order and lets the last one win ends up with the chosen catalogue rows.
+    """
+    fields = products.select("product_id", "loves_count", *PRODUCT_FIELDS)
+    preference = [F.col(c).asc_nulls_first() for c in ("loves_count", "price_usd")] + [
+        F.col(c).desc_nulls_first() for c in PRODUCT_FIELDS if c != "price_usd"
+    ]
+    joined = reviews.join(fields, "product_id").sortWithinPartitions("review_id", *preference)
+    return joined.select(*DOCUMENT_COLUMNS)
+
+
 def search_documents(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The searchable store: one document per reviewed, catalogued review_id.
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumireview import session
 from lumireview.operators import ingredients, profiling, rankings
 from lumireview.operators.effects import ingredient_effects
+from lumireview.operators.summaries import SUMMARY, product_summaries, products_so_far
 from lumireview.plans import inputs
 from lumireview.plans.duckdb_sql import (
     CLEANED_REVIEWS_CTE,
     PRODUCTS_CTE,
     with_ctes,
 )
+from lumireview.sources.versions import publish, published, read_published
 
 REVIEWS_AND_PRODUCTS = (CLEANED_REVIEWS_CTE, PRODUCTS_CTE)
 JOINED_CTE = """
@@ -270,3 +273,16 @@ def ingredient_skin_type_stats(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+
+
+def reviewed_products_so_far(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Distinct reviewed products of each file, and of all files up to it, from stored summaries.
+
+    The summaries of these tables are added to ``store_dir`` (by default a new folder under the shared
+    one); files that were summarised there before count as well, without being read again.
+    """
+    store = store_dir or session.new_work_dir(spark, "product-summaries")
+    last, _ = published(spark, store)
+    summaries = product_summaries(inputs.raw_reviews(spark, tables_dir))
+    publish({"files": summaries}, store, 0 if last is None else last + 1)
+    return products_so_far(read_published(spark, store, "files", SUMMARY))

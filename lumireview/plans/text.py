@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumireview import session
-from lumireview.operators import facets, textindex
-from lumireview.plans import inputs
+from lumireview.operators import facets, storedindex, textindex
+from lumireview.plans import inputs, loading
 from lumireview.plans.duckdb_sql import DOCS_CTES, tokens_of, with_ctes
 
 STANDARD_QUERY = "sensitive skin irritation"
@@ -137,6 +137,19 @@ def batch_bm25_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return textindex.batch_search(hits, index.lengths, requests)
 
 
+def search_stored_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Index the loaded bulk documents once, then answer all search requests from that index.
+
+    The index is written to ``index_dir``, by default a new folder under the shared one. Later requests
+    are answered from there with ``storedindex.search_index``.
+    """
+    folder = index_dir or session.new_work_dir(spark, "search-index")
+    loaded = session.materialize(loading.upsert_review_documents(spark, tables_dir), "loaded-documents")
+    storedindex.write_index(loaded, folder)
+    hits = storedindex.search_index(spark, folder, inputs.requests(spark, tables_dir, "search"))
+    return storedindex.with_display_fields(spark, folder, hits)
+
+
 def significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most over-represented terms of the low and high rating buckets."""
     index = _index(spark, tables_dir)
