@@ -28,8 +28,6 @@ from lumireview.llm.words import mix, word_hashes
 #: The seeds: words under a 1 are hashed, those under a 0 may differ. Whichever fifth of the words is
 #: exchanged in an item of 13 to 20 words, one of the seeds still hits.
 MASKS = ("11101101", "110010110011", "1011100010101", "111010010111", "111101")
-#: Items of fewer words are too short to recognise.
-MIN_WORDS = 5
 #: An overlap counts from so many agreeing words, or if four fifths of the item's words agree.
 OVERLAP_WORDS = 12
 #: Within an overlap, a differing word weighs as much as so many agreeing ones.
@@ -44,7 +42,7 @@ def words_needed(size: int) -> int:
 
 
 def short_masks(size: int) -> set[tuple[int, ...]]:
-    """Seeds that find an item of few words, whichever fifth of them is exchanged.
+    """Seeds that find an item of few words, whichever fifth of them is exchanged (under 5 words: none).
 
     The item is cut into two more parts than words may differ, so two parts always agree.
     """
@@ -71,6 +69,15 @@ def overlap(item: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int,
     return int(same[start:end].sum()), begin + start, begin + end - 1
 
 
+def changes(hashes: np.ndarray, starts: np.ndarray | list[int]) -> np.ndarray:
+    """Where a hash differs from the one before; always so at the given places."""
+    found = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=found[1:])
+    starts = np.asarray(starts)
+    found[starts[starts < len(hashes)]] = True
+    return found
+
+
 class Seeds:
     """The hashed seeds of a block of benchmark items, sorted for lookup."""
 
@@ -80,14 +87,12 @@ class Seeds:
         self.items = np.split(words, ends[:-1])
         spaced = [np.flatnonzero(np.frombuffer(m.encode(), np.uint8) == ord("1")) for m in MASKS]
         longest = max(map(len, MASKS))
-        sizes = {len(w) for w in self.items if MIN_WORDS <= len(w) < longest}
+        sizes = {len(w) for w in self.items if 0 < len(w) < longest}
         short = {size: short_masks(size) for size in sizes}
         more = sorted(set().union(*short.values()))
         self.masks = spaced + [np.array(mask) for mask in more]
         hashes, owners, places = [np.empty(0, np.uint64)], [], []
         for number, words in enumerate(self.items):
-            if len(words) < MIN_WORDS:
-                continue
             own = short.get(len(words), ())
             for kind in range(len(self.masks)):
                 if kind < len(MASKS) or more[kind - len(MASKS)] in own:
@@ -95,7 +100,10 @@ class Seeds:
                     owners.append(np.full(len(hashes[-1]), number))
                     places.append(np.arange(len(hashes[-1])))
         found = np.concatenate(hashes)
-        order = np.argsort(found, kind="stable")
+        # Of equal hashes, those that don't repeat the place before them come first.
+        fresh = np.concatenate([changes(part, [0]) for part in hashes])
+        order = np.lexsort((~fresh, found))
+        self.fresh = np.concatenate([[0], np.cumsum(fresh[order])])
         self.sorted = found[order]
         self.owners = np.concatenate(owners)[order] if owners else np.empty(0, np.int64)
         self.places = np.concatenate(places)[order] if places else np.empty(0, np.int64)
@@ -115,14 +123,21 @@ class Seeds:
             total += words[place : place + len(total)]
         return mix(total)
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``words`` and the matching seeds' numbers, one pair for each hit."""
+    def hits(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``words`` and the matching seeds' numbers, at least one pair for each alignment.
+
+        In a run of one repeated word, a hit inside the run on both sides lies on the same alignment as
+        the hit one place before. Only hits where the run begins on either side are returned, so their
+        number grows with the length of the runs and not with its square.
+        """
         at, seeds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for kind in range(len(self.masks)):
             hashes = self.hashes(words, kind)
             places = np.flatnonzero(self.maybe[self._slots(hashes)])
             first = np.searchsorted(self.sorted, hashes[places], "left")
-            count = np.searchsorted(self.sorted, hashes[places], "right") - first
+            last = np.searchsorted(self.sorted, hashes[places], "right")
+            begins = changes(hashes, starts)[places]
+            count = np.where(begins, last - first, self.fresh[last] - self.fresh[first])
             offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             at.append(np.repeat(places, count))
             seeds.append(np.repeat(first, count) + offset)
@@ -132,7 +147,7 @@ class Seeds:
         """(text number, item number, agreeing words, first and last place) of each overlap."""
         words, ends = word_hashes(texts)
         starts = np.concatenate([[0], ends[:-1]])
-        at, seeds = self.hits(words)
+        at, seeds = self.hits(words, starts)
         shifts = np.unique(
             np.stack(
                 [
@@ -166,9 +181,9 @@ def find_overlaps(
 
     One row for each document row and benchmark item that overlap: ``doc_id``, ``item_id``,
     ``words`` (agreeing words of the longest overlap), ``first_word`` and ``last_word`` (its place
-    in the document, counted in words from 0). Null and empty texts, and items of fewer than
-    ``MIN_WORDS`` words, match nothing. Repeated rows are each reported, rows without an id under
-    a null id.
+    in the document, counted in words from 0). Texts without a word match nothing. Items of fewer than
+    5 words match exactly, so leave out items that say nothing by themselves, such as one-word answers.
+    Repeated rows are each reported, rows without an id under a null id.
     """
     documents = docs.select(quoted(id_col).alias("doc_id"), quoted(text_col).alias("text"))
     texts = items.select(quoted(item_text_col).alias("text")).where("text is not null")

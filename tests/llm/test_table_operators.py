@@ -2,15 +2,17 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumireview.llm.decontamination import Seeds, find_overlaps, remove_contaminated
+from lumireview.llm.decontamination import Seeds, find_overlaps, overlap, remove_contaminated, words_needed
 from lumireview.llm.line_runs import remove_repeated_runs
 from lumireview.llm.near_duplicates import choose_bands, near_duplicate_classes, one_per_class
 from lumireview.llm.vector_search import top_k
+from lumireview.llm.words import word_hashes
 from tests.llm.samples import SCHEMA, odd_documents, sentence
 
 
@@ -187,3 +189,37 @@ def test_top_k_equals_brute_force(spark):
         want += [(query, rank, i, scores[i]) for rank, i in enumerate(others, 1)]
     assert sorted(map(tuple, found)) == want
     assert top_k(df.limit(0), df, 5).count() == 0
+
+
+def test_benchmark_search_equals_sliding_every_item_over_every_text():
+    random = np.random.default_rng(6)
+    pick = lambda size, kinds: " ".join(random.choice(list("abcdefghijklmnopqrstuvwxyz")[:kinds], size))
+    items = [pick(size, kinds) for size in (1, 2, 3, 4, 6, 14, 40) for kinds in (1, 2, 26)] + ["", "?"]
+    texts = [pick(60, kinds) for kinds in (1, 2, 3, 26) for _ in range(4)] + [None, "", *items]
+    texts += [f"{pick(9, 26)} {item} {pick(9, 26)}" for item in items]
+    expected = set()
+    for number, text in enumerate(texts):
+        words = word_hashes([text])[0]
+        for other, item in enumerate(items):
+            own = word_hashes([item])[0]
+            shifts = range(1 - len(own), len(words)) if len(own) else []
+            best = max((overlap(own, words, shift)[0] for shift in shifts), default=0)
+            # Enough neighbouring words agree for a seed to hit, whatever its mask.
+            if len(own) < 5 and best == len(own) > 0 or text and item and item in text and len(own) >= 5:
+                expected.add((number, other))
+    found = {(text, item) for text, item, *_ in Seeds(list(range(len(items))), items).overlaps(texts)}
+    assert expected <= found
+    for text, item in found - expected:  # substitutions: enough words agree at some alignment
+        own, words = word_hashes([items[item]])[0], word_hashes([texts[text]])[0]
+        best = max(overlap(own, words, shift)[0] for shift in range(1 - len(own), len(words)))
+        assert best >= min(12, words_needed(len(own)))
+
+
+def test_benchmark_search_survives_one_repeated_word():
+    started = time.monotonic()
+    seeds = Seeds(["zeros"], ["0 " * 200])
+    at, _ = seeds.hits(word_hashes(["0 " * 200_000])[0], np.array([0]))
+    assert len(at) < 2_000_000
+    found = list(seeds.overlaps(["0 " * 20_000]))
+    assert [f[:3] for f in found] == [(0, 0, 200)]
+    assert time.monotonic() - started < 60
