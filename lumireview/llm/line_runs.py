@@ -8,7 +8,7 @@ two overlapping windows of a power of two lines, so two ranks tell whether two r
 
 A run counts once it has ``min_words`` words. Each longer repeated run is a union of such shortest
 runs, so it is enough to look these up from each line forwards and backwards. The first copy of a
-run (by document id, then line) stays, and all lines of later copies are deleted.
+run (by document id, then line) stays whole, and all other lines of later copies are deleted.
 
 Only DataFrame functions are used. Lines that occur once can't be part of a repeated run and leave
 before the first round, and so does every window that occurs once in later rounds. As every
@@ -126,7 +126,10 @@ def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
     here = F.struct(*doc, "start")
     copies = named.groupBy(*run).agg(F.min(here).alias("first"), F.max(here).alias("last"))
     later = named.join(copies.where("first <> last").drop("last"), run).where(here > F.col("first"))
-    return later.select(*doc, F.explode(F.sequence("start", "end")).alias("place")).distinct()
+    # A copy may begin inside the first one, as in a line repeated many times; that one stays whole.
+    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    free = F.when(same, F.greatest("start", F.col("first.start") + F.col("length"))).otherwise(F.col("start"))
+    return later.select(*doc, F.explode(F.sequence(free, "end")).alias("place")).distinct()
 
 
 def remove_repeated_runs(

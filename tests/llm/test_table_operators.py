@@ -66,8 +66,11 @@ def test_near_duplicates_of_odd_rows(spark):
 
 
 def lines_left(documents: dict[int, str], min_words: int) -> dict[int, str]:
-    """Brute force: every run of lines with enough words that stood somewhere before goes."""
-    seen, result = set(), {}
+    """Brute force: every run of lines with enough words that stood somewhere before goes.
+
+    Lines that also belong to the first copy of that run stay.
+    """
+    seen, result = {}, {}
     for number, text in sorted(documents.items()):
         lines = text.split("\n")
         solid = [i for i, line in enumerate(lines) if line.strip()]
@@ -76,9 +79,9 @@ def lines_left(documents: dict[int, str], min_words: int) -> dict[int, str]:
             for end in range(start, len(solid)):
                 run = tuple(lines[i] for i in solid[start : end + 1])
                 if sum(len(line.split()) for line in run) >= min_words:
-                    if run in seen:
-                        gone.update(range(start, end + 1))
-                    seen.add(run)
+                    first, last = seen.setdefault(run, (number, end))
+                    if (first, last) != (number, end):
+                        gone.update(range(max(start, last + 1) if first == number else start, end + 1))
         cut = {solid[i] for i in gone}
         cut |= {k for i in gone if i + 1 in gone for k in range(solid[i], solid[i + 1])}
         result[number] = "\n".join(line for i, line in enumerate(lines) if i not in cut)
@@ -91,6 +94,7 @@ def test_line_runs_equal_brute_force(spark, min_words):
     pool = [sentence(i, words=pick.randint(1, 9)) for i in range(25)] + ["", "  "]
     documents = {i: "\n".join(pick.choices(pool, k=pick.randint(0, 12))) for i in range(60)}
     documents |= {100 + i: documents[i] for i in range(0, 60, 7)}
+    documents |= {200: "\n".join(["three equal words"] * 5), 201: "\n".join(["one more", "line pair"] * 9)}
     df = spark.createDataFrame(list(documents.items()), "doc_id long, text string")
     result = {r["doc_id"]: r["text"] for r in remove_repeated_runs(df, min_words=min_words).collect()}
     assert result == lines_left(documents, min_words)
