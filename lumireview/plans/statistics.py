@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lumireview import session
 from lumireview.operators import ingredients, profiling, rankings
 from lumireview.operators.effects import ingredient_effects
+from lumireview.operators.shifts import rating_shifts
 from lumireview.operators.summaries import SUMMARY, product_summaries, products_so_far
 from lumireview.plans import inputs
 from lumireview.plans.duckdb_sql import (
@@ -286,3 +287,8 @@ def reviewed_products_so_far(spark: SparkSession, tables_dir: str, store_dir: st
     summaries = product_summaries(inputs.raw_reviews(spark, tables_dir))
     publish({"files": summaries}, store, 0 if last is None else last + 1)
     return products_so_far(read_published(spark, store, "files", SUMMARY))
+
+
+def product_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each product's ratings changed most, as after a new formula."""
+    return rating_shifts(inputs.review_rows(spark, tables_dir))

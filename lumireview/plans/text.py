@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumireview import session
-from lumireview.operators import facets, storedindex, textindex
+from lumireview.operators import facets, groups, storedindex, textindex
 from lumireview.plans import inputs, loading
 from lumireview.plans.duckdb_sql import DOCS_CTES, tokens_of, with_ctes
 
@@ -195,3 +195,8 @@ FROM (
 )
 GROUP BY passage HAVING count(DISTINCT review_id) >= 2""",
 )
+
+
+def copied_review_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copied and promotional reviews as groups that shared six-token passages tie together."""
+    return groups.copied_groups(inputs.search_docs(spark, tables_dir))
