@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumireview.operators import textindex
+from lumireview.operators import matching, textindex
 
 #: Folders that the terms are dealt into, and files in each, at most.
 TERM_FOLDERS = 64
@@ -42,8 +42,9 @@ def search_index(spark: SparkSession, index_dir: str, requests: DataFrame) -> Da
     terms = textindex.analyse_queries(requests.select("query_text").distinct(), [])
     folders = [row["folder"] for row in terms.select(_folder("term")).distinct().collect()]
     postings = spark.read.parquet(f"{base}/postings").where(F.col("folder").isin(folders)).drop("folder")
+    wanted = postings.join(F.broadcast(terms), "term", "left_semi")
     lengths = spark.read.parquet(f"{base}/document_lengths")
-    return textindex.batch_search(postings, lengths, requests)
+    return textindex.batch_search(matching.posting_words(wanted), requests, lengths=lengths)
 
 
 def with_display_fields(spark: SparkSession, index_dir: str, hits: DataFrame) -> DataFrame:
