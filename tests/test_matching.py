@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from lumireview.operators import matching, textindex
 from lumireview.plans import text
 from tests.fixtures import catalogue_records, review_records
 
@@ -45,3 +47,24 @@ def test_matched_pairs_are_not_shuffled(spark, tables):
     rows = [tuple(r) for r in found.collect()]
     texts = {0: "dry", 1: "dry oily", 2: "glow serum calm"}
     assert sorted(rows) == sorted(expected_pairs(texts | {i + 5: t for i, t in texts.items()}))
+
+
+def test_searches_hand_on_only_the_best_of_each_task(spark):
+    # Made-up documents: all have the word, and shorter ones score higher.
+    docs = spark.range(1, 401, 1, 4).select(
+        F.col("id").alias("review_id"),
+        (1 + F.col("id") % 7).cast("int").alias("dl"),
+        F.array_repeat(F.lit("dry"), 1).alias("words"),
+    )
+    requests = spark.createDataFrame(
+        [(1, "dry", 3), (2, "dry", 12), (3, "dry", 0), (4, "dry", None)], "request_id long, query_text string, size int"
+    )
+    found = textindex.batch_search(docs, requests)
+    best = [7 * n for n in range(1, 13)]
+    got = {(r.request_id, r["rank"]): r.review_id for r in found.collect()}
+    sizes = {1: 3, 2: 12, 4: 10}
+    assert got == {(request, n + 1): best[n] for request, size in sizes.items() for n in range(size)}
+    terms = spark.createDataFrame([("a", 5, "dry")], "query_text string, k int, term string")
+    ranked = matching.best_matches(docs, terms, ["query_text"], "k", F.lit(1.0), 4.0)
+    below = ranked._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[-1]
+    assert "Exchange" not in below and ranked.count() == 5
