@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,11 @@ def test_searches_hand_on_only_the_best_of_each_task(spark):
     ranked = matching.best_matches(docs, terms, ["query_text"], "k", F.lit(1.0), 4.0)
     below = ranked._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[-1]
     assert "Exchange" not in below and ranked.count() == 5
+
+
+def test_cohort_ratings_shuffle_only_counts(spark, tables):
+    found = text.cohort_rating_distribution(spark, tables)
+    assert shuffles(found) == 1
+    pairs = expected_pairs({"cohort5": "dry", "cohort6": "dry oily", "cohort7": "glow serum calm"})
+    expected = Counter((cohort, 1 + (i - 1) % 5) for cohort, i in pairs)
+    assert {(r.cohort, r.rating): r.doc_count for r in found.collect()} == expected
