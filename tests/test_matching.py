@@ -78,3 +78,10 @@ def test_cohort_ratings_shuffle_only_counts(spark, tables):
     pairs = expected_pairs({"cohort5": "dry", "cohort6": "dry oily", "cohort7": "glow serum calm"})
     expected = Counter((cohort, 1 + (i - 1) % 5) for cohort, i in pairs)
     assert {(r.cohort, r.rating): r.doc_count for r in found.collect()} == expected
+
+
+def test_stored_index_keeps_term_counts(spark):
+    rows = [(1, "dry", 2, 3), (1, "calm", 1, 3), (2, "dry", 1, 1)]
+    postings = spark.createDataFrame(rows, "review_id long, term string, tf int, dl int")
+    got = {r.review_id: (r.dl, sorted(r.words)) for r in matching.posting_words(postings).collect()}
+    assert got == {1: (3, ["calm", "dry", "dry"]), 2: (1, ["dry"])}
