@@ -85,3 +85,10 @@ def test_stored_index_keeps_term_counts(spark):
     postings = spark.createDataFrame(rows, "review_id long, term string, tf int, dl int")
     got = {r.review_id: (r.dl, sorted(r.words)) for r in matching.posting_words(postings).collect()}
     assert got == {1: (3, ["calm", "dry", "dry"]), 2: (1, ["dry"])}
+
+
+def test_cohort_tags_are_not_shuffled(spark, tables):
+    found = text.tag_text_cohorts(spark, tables)
+    assert shuffles(found) == 0
+    texts = {"cohort5": "dry", "cohort6": "dry oily", "cohort7": "glow serum calm"}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected_pairs(texts))
