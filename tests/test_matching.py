@@ -92,3 +92,14 @@ def test_cohort_tags_are_not_shuffled(spark, tables):
     assert shuffles(found) == 0
     texts = {"cohort5": "dry", "cohort6": "dry oily", "cohort7": "glow serum calm"}
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected_pairs(texts))
+
+
+def test_cohort_facets_read_only_counts(spark, tables):
+    found = text.text_cohort_facets(spark, tables)
+    assert "review_id" not in found._jdf.queryExecution().toString()
+    for row in found.collect():
+        texts = {"cohort5": "dry", "cohort6": "dry oily", "cohort7": "glow serum calm"}
+        ratings = [1 + (i - 1) % 5 for _, i in expected_pairs({0: texts[row.cohort]})]
+        assert row.category_doc_count == row.doc_count == row.rating_count == len(ratings)
+        assert (row.rating_min, row.rating_max, row.rating_sum) == (min(ratings), max(ratings), sum(ratings))
+        assert row.rating_avg == sum(ratings) / len(ratings)
