@@ -263,23 +263,46 @@ def passages(tokens: Column, size: int = SHINGLE_SIZE) -> Column:
     return F.when(F.size(tokens) >= size, runs)
 
 
-def repeated_passages(docs: DataFrame, text_col: str = "review_text", size: int = SHINGLE_SIZE) -> DataFrame:
-    """Passages of ``size`` consecutive tokens found in at least two documents.
+def shared_passages(docs: DataFrame, size: int = SHINGLE_SIZE) -> DataFrame:
+    """(review_id, start, key, check, first_review_id) of all passages found in two or more documents.
 
-    Runs are built and made distinct inside each document's row, so only the counting shuffles.
+    ``docs`` has (review_id, words), written down: the words are read several times. A passage is known by two hashes, 96 bits together. So its text
+    needn't be shuffled, and all its places meet in one shuffle.
     """
-    arrays = docs.select("review_id", content_tokens(text_col).alias("_toks"))
-    found = arrays.select(
-        "review_id", F.explode_outer(F.array_distinct(passages(F.col("_toks"), size))).alias("passage")
+    keys = F.transform(
+        passages(F.col("words"), size), lambda p: F.struct(F.xxhash64(p).alias("key"), F.hash(p).alias("check"))
     )
+    found = docs.select("review_id", keys.alias("_keys")).where(F.col("_keys").isNotNull())
+    found = found.select("review_id", F.posexplode("_keys").alias("start", "_key")).select("review_id", "start", "_key.*")
+    alike = Window.partitionBy("key", "check")
     return (
-        found.where(F.col("passage").isNotNull())
-        .groupBy("passage")
+        found.withColumn("first_review_id", F.min("review_id").over(alike))
+        .withColumn("_last", F.max("review_id").over(alike))
+        .where(F.col("first_review_id") < F.col("_last"))
+        .drop("_last")
+    )
+
+
+def repeated_passages(docs: DataFrame, text_col: str = "review_text", size: int = SHINGLE_SIZE) -> DataFrame:
+    """Passages of ``size`` consecutive tokens found in at least two documents.
+
+    The text of a passage is read from the first document that has it.
+    """
+    from lumireview.session import materialize
+
+    words = materialize(docs.select("review_id", content_tokens(text_col).alias("words")), "document-words")
+    counts = (
+        shared_passages(words, size)
+        .groupBy("key", "check")
         .agg(
-            F.count(F.lit(1)).alias("doc_count"),
-            F.min("review_id").alias("first_review_id"),
+            F.count_distinct("review_id").alias("doc_count"),
+            F.min(F.struct("review_id", "start")).alias("_first"),
         )
-        .where(F.col("doc_count") >= 2)
+        .select("doc_count", F.col("_first.review_id").alias("first_review_id"), F.col("_first.start").alias("start"))
+    )
+    text = F.array_join(F.slice("words", F.col("start") + 1, size), " ")
+    return counts.join(words.withColumnRenamed("review_id", "first_review_id"), "first_review_id").select(
+        text.alias("passage"), "doc_count", "first_review_id"
     )
 
 
@@ -293,20 +316,13 @@ def covered_positions(
     documents anywhere can qualify, so those are found first and everything else is dropped
     before runs meet bucket membership.
     """
-    arrays = docs.select("review_id", content_tokens(text_col).alias("_toks"))
-    doc_runs = arrays.select(
-        "review_id", F.posexplode_outer(passages(F.col("_toks"), size)).alias("start", "shingle")
-    ).where(F.col("shingle").isNotNull())
-    shared = (
-        doc_runs.groupBy("shingle")
-        .agg(F.min("review_id").alias("_lo"), F.max("review_id").alias("_hi"))
-        .where(F.col("_lo") < F.col("_hi"))
-        .select("shingle")
-    )
-    bucket_runs = doc_runs.join(shared, "shingle", "left_semi").join(buckets, "review_id")
-    first_seen = bucket_runs.groupBy("bucket", "shingle").agg(F.min("review_id").alias("_first"))
+    from lumireview.session import materialize
+
+    words = materialize(docs.select("review_id", content_tokens(text_col).alias("words")), "document-words")
+    bucket_runs = shared_passages(words, size).drop("first_review_id").join(buckets, "review_id")
+    earlier = Window.partitionBy("bucket", "key", "check")
     return (
-        bucket_runs.join(first_seen, ["bucket", "shingle"])
+        bucket_runs.withColumn("_first", F.min("review_id").over(earlier))
         .where(F.col("review_id") > F.col("_first"))
         .select(
             "bucket", "review_id",

@@ -103,3 +103,12 @@ def test_cohort_facets_read_only_counts(spark, tables):
         assert row.category_doc_count == row.doc_count == row.rating_count == len(ratings)
         assert (row.rating_min, row.rating_max, row.rating_sum) == (min(ratings), max(ratings), sum(ratings))
         assert row.rating_avg == sum(ratings) / len(ratings)
+
+
+def test_repeated_passages_are_told_apart_without_shuffling_their_text(spark):
+    # Made-up texts: 2 repeats a passage of 1, and 3 has one passage twice.
+    texts = ["dry oily redness glow serum calm", "x dry oily redness glow serum calm", "a b1 c d e f a b1 c d e f", None]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "review_id long, review_text string")
+    found = textindex.repeated_passages(docs)
+    assert "hashpartitioning(passage" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(texts[0], 2, 1)]
