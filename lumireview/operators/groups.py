@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumireview.functions.text import content_tokens
-from lumireview.operators.textindex import SHINGLE_SIZE, passages
+from lumireview.operators.textindex import SHINGLE_SIZE, shared_passages
 from lumireview.session import materialize
 
 
@@ -52,14 +52,10 @@ def copied_groups(docs: DataFrame, text_col: str = "review_text", size: int = SH
     least review_id of the group), ``group_size`` and ``product_count``. Every document with a passage
     is linked to the first one that has it, so a passage of many documents makes no list of pairs.
     """
-    tokens = docs.select("review_id", "product_id", content_tokens(text_col).alias("tokens"))
-    found = F.array_distinct(passages(F.col("tokens"), size))
-    keys = F.transform(found, lambda p: F.struct(F.xxhash64(p).alias("key"), F.xxhash64(F.lit(1), p).alias("check")))
-    texts = materialize(tokens.select("review_id", "product_id", keys.alias("passages")), "document-passages")
-    held = texts.select("review_id", F.inline("passages"))
-    shared = held.groupBy("key", "check").agg(F.min("review_id").alias("first"), F.max("review_id").alias("last"))
-    links = held.join(shared.where("first <> last"), ["key", "check"])
-    members = connected_groups(links.select(F.col("review_id").alias("node"), F.col("first").alias("other")))
+    texts = docs.select("review_id", "product_id", content_tokens(text_col).alias("words"))
+    texts = materialize(texts, "document-words")
+    links = shared_passages(texts, size).where("review_id <> first_review_id")
+    members = connected_groups(links.select(F.col("review_id").alias("node"), F.col("first_review_id").alias("other")))
     members = materialize(
         members.withColumnRenamed("node", "review_id").join(texts.select("review_id", "product_id"), "review_id"),
         "group-members",

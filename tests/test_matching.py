@@ -112,3 +112,13 @@ def test_repeated_passages_are_told_apart_without_shuffling_their_text(spark):
     found = textindex.repeated_passages(docs)
     assert "hashpartitioning(passage" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [(texts[0], 2, 1)]
+
+
+def test_all_places_of_shared_passages_meet_in_one_shuffle(spark):
+    # Made-up documents: 1, 2 and 4 share a passage.
+    words = {1: "a b c d e f g", 2: "x a b c d e f", 3: "a b c", 4: "a b c d e f a b c d e f"}
+    docs = spark.createDataFrame([(i, w.split()) for i, w in words.items()], "review_id long, words array<string>")
+    found = textindex.shared_passages(docs)
+    assert shuffles(found) == 1
+    got = sorted((r.review_id, r.start, r.first_review_id) for r in found.collect())
+    assert got == [(1, 0, 1), (2, 1, 1), (4, 0, 1), (4, 6, 1)]
