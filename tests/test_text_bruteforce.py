@@ -140,6 +140,24 @@ def test_significant_terms_match_python(spark, corpus):
     assert got == significant_python(tokens, brands, len(tokens))
 
 
+def test_cohort_terms_are_counted_where_documents_are_read(spark, corpus, monkeypatch):
+    tables, docs, terms, _, requests = corpus
+    tokens = {r.review_id: content(r.review_text) for r in docs.select("review_id", "review_text").collect()}
+    cohorts = defaultdict(set)
+    for req in requests:
+        if req.kind == "cohort":
+            wanted = set(analyse(req.query_text))
+            cohorts[req.name] |= {d for d, t in terms.items() if wanted & set(t)}
+    expected = significant_python(tokens, {name: members for name, members in cohorts.items() if members}, len(tokens))
+    # Neither the documents' tags nor a row for each tag and term may be made.
+    monkeypatch.delattr(text, "_cohort_members")
+    got = {
+        (r.cohort, r.term): (r.doc_count, r.bg_count, round(r.score, 6))
+        for r in text.cohort_significant_terms(spark, tables).collect()
+    }
+    assert got == expected
+
+
 def test_repeated_passage_suppression_on_made_up_text(spark):
     # Made-up documents: 2 copies a promotional passage already used by 1.
     promo = "glow serum gives radiant dewy finish every morning"
