@@ -149,10 +149,8 @@ def search_stored_index(spark: SparkSession, tables_dir: str, index_dir: str | N
 
 def significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most over-represented terms of the low and high rating buckets."""
-    index = _index(spark, tables_dir)
-    buckets = facets.rating_buckets(index.docs)
-    terms = index.terms
-    return textindex.significant_terms(index.docs, terms, index.postings, buckets)
+    docs = inputs.search_docs(spark, tables_dir)
+    return significance.bucket_terms(significance.analysed(docs, facets.rating_bucket().alias("bucket")))
 
 
 def cohort_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
