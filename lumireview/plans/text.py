@@ -162,11 +162,8 @@ def cohort_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_significant_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 terms that set each brand's documents apart from all others, repeated passages ignored."""
-    index = _index(spark, tables_dir)
-    brands = index.docs.where(F.col("brand_name").isNotNull())
-    buckets = brands.select(F.col("brand_name").alias("bucket"), "review_id")
-    terms = index.terms
-    top = textindex.significant_terms(index.docs, terms, index.postings, buckets)
+    docs = inputs.search_docs(spark, tables_dir)
+    top = significance.bucket_terms(significance.analysed(docs, F.col("brand_name").alias("bucket")))
     return top.withColumnRenamed("bucket", "brand_name")
 
 

@@ -140,6 +140,12 @@ def test_significant_terms_match_python(spark, corpus):
     assert got == significant_python(tokens, brands, len(tokens))
 
 
+@pytest.mark.parametrize("query", [text.significant_terms, text.brand_significant_terms])
+def test_terms_of_buckets_need_no_postings(spark, odd_dir, monkeypatch, query):
+    monkeypatch.delattr(textindex.TextIndex, "postings")
+    assert "bg_count" in query(spark, odd_dir).columns
+
+
 def test_cohort_terms_are_counted_where_documents_are_read(spark, corpus, monkeypatch):
     tables, docs, terms, _, requests = corpus
     tokens = {r.review_id: content(r.review_text) for r in docs.select("review_id", "review_text").collect()}
