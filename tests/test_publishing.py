@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumireview.operators import documents, storedindex
 from lumireview.operators.validation import ValidationError
 from lumireview.plans import inputs, loading, statistics, text
+from lumireview.sources.lines import read_lines
 from tests.conftest import data_root
 from tests.fixtures import catalogue_records, review_records
 from tests.test_text_bruteforce import analyse, bm25
@@ -41,6 +42,17 @@ def test_published_store_has_the_preferred_catalogue_rows(spark, scratch_dir):
         loading.publish_review_documents(*args, 25)
 
 
+def test_lines_are_numbered_where_they_are_read(spark, scratch_dir):
+    spark.range(50).selectExpr("cast(id as string)").write.text(f"{scratch_dir}/lines")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_lines(spark, f"{scratch_dir}/lines")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_published_store_equals_the_search_documents(spark, sf001):
     dated = documents.strict_date(F.col("submission_time"))
     expected = inputs.search_docs(spark, sf001).where(F.col("submission_time").isNull() | dated.isNotNull())
