@@ -105,6 +105,16 @@ def test_cohort_facets_read_only_counts(spark, tables):
         assert row.rating_avg == sum(ratings) / len(ratings)
 
 
+def test_tags_and_facets_write_no_words_of_documents(spark, tables, monkeypatch):
+    written = []
+    keep = text.session.materialize
+    monkeypatch.setattr(text.session, "materialize", lambda df, name: written.append(set(df.columns)) or keep(df, name))
+    text.tag_text_cohorts(spark, tables)
+    text.text_cohort_facets(spark, tables)
+    assert written[0] == {"review_id", "query_terms"}
+    assert written[1] == {"rating", "secondary_category", "query_terms"}
+
+
 def test_repeated_passages_are_told_apart_without_shuffling_their_text(spark):
     # Made-up texts: 2 repeats a passage of 1, and 3 has one passage twice.
     texts = ["dry oily redness glow serum calm", "x dry oily redness glow serum calm", "a b1 c d e f a b1 c d e f", None]
