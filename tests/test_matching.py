@@ -115,6 +115,24 @@ def test_tags_and_facets_write_no_words_of_documents(spark, tables, monkeypatch)
     assert written[1] == {"rating", "secondary_category", "query_terms"}
 
 
+def test_partial_counts_do_not_grow_with_groups_times_tasks(spark):
+    # Made-up documents of 50 groups, spread over 40 tasks; some have no group, and a third lacks the word.
+    docs = spark.range(0, 6000, 1, 40).select(
+        F.when(F.col("id") % 51 > 0, F.col("id") % 51).alias("group"),
+        F.when(F.col("id") % 3 > 0, F.array(F.lit("dry"))).otherwise(F.array().cast("array<string>")).alias("words"),
+    )
+    terms = spark.createDataFrame([("a", "dry"), ("b", "dry"), ("b", "oily")], "cohort string, term string")
+    asked = matching.Queries(terms, ["cohort"])
+    found = docs.select("group", asked.terms_in("words").alias("query_terms"))
+    counts = matching.count_matches(matching.deal_alike(found, "group"), asked, "group").collect()
+    assert len(counts) <= 2 * (51 + 40)
+    got = Counter()
+    for row in counts:
+        got[row.cohort, row.group] += row.n
+    expected = Counter((cohort, i % 51 or None) for i in range(6000) if i % 3 for cohort in "ab")
+    assert got == expected
+
+
 def test_repeated_passages_are_told_apart_without_shuffling_their_text(spark):
     # Made-up texts: 2 repeats a passage of 1, and 3 has one passage twice.
     texts = ["dry oily redness glow serum calm", "x dry oily redness glow serum calm", "a b1 c d e f a b1 c d e f", None]
